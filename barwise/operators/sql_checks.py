@@ -1,0 +1,79 @@
+"""Reference SQL for the bar and risk operators, stated independently of Spark.
+
+Each constant is a DuckDB query over the stored tables registered as views under
+their own names, computing what the operator of the same name returns.  Tests
+run both and compare.
+"""
+
+# Per (symbol, trade_date) the delivered row with the greatest ingested_at.
+CURRENT_BARS_SQL = """
+SELECT symbol, trade_date, open, high, low, close, volume, ingested_at
+FROM daily_bars
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingested_at DESC) = 1
+"""
+
+# Daily returns with the close carried forward over nulls.
+DAILY_RETURNS_SQL = f"""
+WITH cur AS ({CURRENT_BARS_SQL}),
+c AS (
+  SELECT *, last_value(close IGNORE NULLS) OVER (
+      PARTITION BY symbol ORDER BY trade_date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c
+  FROM cur)
+SELECT symbol, trade_date, open, high, low, close, volume,
+       c / nullif(lag(c) OVER (PARTITION BY symbol ORDER BY trade_date), 0) - 1 AS r
+FROM c
+"""
+
+# Rows kept for statistics: every price field and the return present.
+STATISTIC_ROWS_SQL = f"""
+SELECT * FROM ({DAILY_RETURNS_SQL})
+WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+  AND volume IS NOT NULL AND r IS NOT NULL
+"""
+
+# Running wealth and peak of the rows kept, per symbol.
+WEALTH_SQL = f"""
+WITH k AS ({STATISTIC_ROWS_SQL}),
+w AS (
+  SELECT *, product(1 + r) OVER (PARTITION BY symbol ORDER BY trade_date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wealth
+  FROM k)
+SELECT *, max(wealth) OVER (PARTITION BY symbol ORDER BY trade_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+FROM w
+"""
+
+DAILY_RETURNS_OUT_SQL = f"""
+SELECT symbol, trade_date, close, r FROM ({DAILY_RETURNS_SQL})
+"""
+
+DRAWDOWN_SERIES_SQL = f"""
+SELECT symbol, trade_date, r, wealth, peak, (wealth - peak) / peak AS drawdown
+FROM ({WEALTH_SQL})
+"""
+
+RISK_SUMMARY_SQL = f"""
+WITH k AS (SELECT *, count(*) OVER (PARTITION BY symbol) AS n FROM ({STATISTIC_ROWS_SQL})),
+w AS (
+  SELECT *, product(1 + r) OVER (PARTITION BY symbol ORDER BY trade_date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wealth
+  FROM k WHERE n >= 10),
+p AS (
+  SELECT *, max(wealth) OVER (PARTITION BY symbol ORDER BY trade_date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM w),
+s AS (
+  SELECT symbol, count(*) AS n,
+         arg_max(close, trade_date) / arg_min(close, trade_date) - 1 AS total_return,
+         stddev_samp(r) * sqrt(252) AS annual_volatility,
+         min(wealth / peak - 1) AS max_drawdown
+  FROM p GROUP BY symbol),
+a AS (
+  SELECT *, CASE WHEN 1 + total_return >= 0
+                 THEN pow(1 + total_return, 252.0 / n) - 1 END AS annual_return
+  FROM s)
+SELECT symbol, total_return, annual_return, annual_volatility,
+       annual_return / nullif(annual_volatility, 0) AS sharpe_ratio, max_drawdown
+FROM a
+"""
