@@ -19,7 +19,7 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):
