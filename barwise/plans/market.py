@@ -179,3 +179,15 @@ def standardize(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_window(spark: SparkSession, folder: str, lookback: int = 60) -> DataFrame:
     return S.latest_window(current_bars(spark, folder), lookback)
+
+
+def ingest_price_files(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Typed bars from the raw export lines; quarantine and rejected files stored beside them."""
+    from barwise.sources.price_files import ingest_lines
+
+    result = ingest_lines(Tables(spark, folder).price_files)
+    out = out_path or job_path(spark, "ingested_prices", folder)
+    replace_table(result.bars, f"{out}/bars")
+    replace_table(result.quarantine, f"{out}/quarantine")
+    replace_table(result.rejected, f"{out}/rejected_files")
+    return read_back(spark, f"{out}/bars")
