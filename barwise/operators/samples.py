@@ -223,3 +223,35 @@ def latest_window(bars: DataFrame, lookback: int = 60) -> DataFrame:
                  F.sort_array(F.collect_list(F.struct("idx", "scaled"))).alias("_w"))
             .select("symbol", "last_date", "last_close",
                     F.transform("_w", lambda e: e["scaled"]).alias("features")))
+
+
+def pooled_samples(bars: DataFrame, model_runs: DataFrame, kind: str = "lstm_pooled",
+                   lookbacks: list[int] | None = None) -> DataFrame:
+    """Trimmed scaled windows of every symbol of every pooled model, with its list position.
+
+    ``symbol_id`` is the symbol's 0-based position in the model's list.  A sample
+    is test when its report date (the next bar) is on or after the model's
+    ``test_start``; without one every sample is train.  Window frames must be
+    literal, so the distinct lookbacks of the pooled models (a handful of
+    integers) are read first unless given, and one window pass runs per
+    lookback.
+    """
+    models = model_runs.where(F.col("kind") == kind).select(
+        "model_id", "lookback", "test_start", F.posexplode("symbols").alias("symbol_id", "symbol"))
+    if lookbacks is None:
+        lookbacks = sorted(r[0] for r in models.select("lookback").distinct().collect())
+    scaled = minmax_scale(bars).select("symbol", "trade_date", "idx", "scaled")
+    key = ["model_id", "symbol_id"]
+    parts = []
+    for lb in lookbacks:
+        per = scaled.join(models.where(F.col("lookback") == lb), "symbol")
+        s = trimmed_samples(per, lb, "scaled", key)
+        split = F.when(F.col("test_start").isNotNull()
+                       & (F.col("report_date") >= F.col("test_start")), "test").otherwise("train")
+        parts.append(s.select("model_id", "symbol", F.col("symbol_id").cast("int"),
+                              "trade_date", "report_date", "features",
+                              F.col("scaled").alias("label"), split.alias("split")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

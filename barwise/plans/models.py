@@ -53,3 +53,77 @@ def direction_fit(spark: SparkSession, folder: str) -> DataFrame:
 
     bars, runs = _inputs(spark, folder)
     return fit(bars, runs)
+
+
+def lstm_weights(spark: SparkSession, folder: str, max_epochs: int | None = None) -> DataFrame:
+    from barwise.models import lstm_jobs as LJ
+
+    bars, runs = _inputs(spark, folder)
+    return LJ.lstm_fit(bars, runs, max_epochs or LJ.DEFAULT_MAX_EPOCHS)
+
+
+def lstm_fit(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Train every per-symbol network and save its weights as a table."""
+    out = out_path or job_path(spark, "lstm_weights", folder)
+    replace_table(lstm_weights(spark, folder), out)
+    return read_back(spark, out)
+
+
+def lstm_predict(spark: SparkSession, folder: str, weights_path: str | None = None) -> DataFrame:
+    """Score the test windows with the saved weights (training them first if none are saved)."""
+    from barwise.models import lstm_jobs as LJ
+    from barwise.streaming.merge import table_exists
+
+    path = weights_path or job_path(spark, "lstm_weights", folder)
+    if not table_exists(spark, path):
+        replace_table(lstm_weights(spark, folder), path)
+    bars, runs = _inputs(spark, folder)
+    return LJ.lstm_predict(bars, runs, read_back(spark, path)).select(
+        "model_id", "symbol", "trade_date", "predicted", "actual")
+
+
+def _validated(spark: SparkSession, folder: str) -> DataFrame:
+    from barwise.models import lstm_jobs as LJ
+
+    bars, runs = _inputs(spark, folder)
+    return LJ.lstm_validated(bars, runs)
+
+
+def lstm_fit_validated(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-epoch train and test loss of every validated network."""
+    from pyspark.sql import functions as F
+
+    return (_validated(spark, folder).where(F.col("row_type") == "loss")
+            .select("model_id", "symbol", "epoch", "train_loss", "test_loss"))
+
+
+def lstm_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Scale, split, train, score, backtest and call the next day, per validated network."""
+    from barwise.models import lstm_jobs as LJ
+
+    return LJ.validated_report(_validated(spark, folder))
+
+
+def lstm_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    from barwise.models import lstm_jobs as LJ
+
+    bars, runs = _inputs(spark, folder)
+    return LJ.lstm_transfer(bars, runs).select("model_id", "symbol", "trade_date", "predicted",
+                                               "actual")
+
+
+def pooled_samples(spark: SparkSession, folder: str) -> DataFrame:
+    from barwise.operators.samples import pooled_samples as pool
+
+    bars, runs = _inputs(spark, folder)
+    return pool(bars, runs)
+
+
+def lstm_fit_pooled(spark: SparkSession, folder: str) -> DataFrame:
+    """Train every pooled network in data-parallel rounds; per-symbol test error."""
+    from barwise.models import lstm_jobs as LJ
+    from barwise.operators.samples import pooled_samples as pool
+
+    bars, runs = _inputs(spark, folder)
+    _, report = LJ.lstm_pooled(spark, pool(bars, runs), runs)
+    return report
