@@ -26,6 +26,7 @@ from barwise.functions.columns import by_key, normalised_action, running
 from barwise.session import ship_code
 
 ACTIONS = ["buy", "sell", "hold"]
+ACTIONS_BY_CODE = ["hold", "buy", "sell"]  # codes 0, 1, 2 of the one-share agent
 UNIT_SHARE = "unit_share"  # buy or sell one share per step
 ALL_IN = "all_in"          # buy with all cash, sell the whole holding
 
@@ -222,14 +223,15 @@ def state_features(rows: DataFrame) -> DataFrame:
                        _state(F.col("env"), "", "shares_before", "cash_before").alias("state"))
 
 
-def transitions(rows: DataFrame) -> DataFrame:
+def transitions(rows: DataFrame, with_env: bool = False) -> DataFrame:
     """(state, action, reward, next_state, done) per step for offline learning.
 
     next_state is the observation of the symbol's next bar with the account
-    after this step's trade.
+    after this step's trade.  ``with_env`` keeps the run's env, which decides
+    the state layout.
     """
     return rows.select(
-        "symbol", "run_id", "step",
+        "symbol", *(["env"] if with_env else []), "run_id", "step",
         _state(F.col("env"), "", "shares_before", "cash_before").alias("state"),
         "action", "reward",
         _state(F.col("env"), "next_", "shares", "cash").alias("next_state"),
