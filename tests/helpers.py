@@ -27,6 +27,7 @@ def bars_frame(spark: SparkSession, series: dict[str, list[float | None]],
     for symbol, closes in series.items():
         for day, c in zip(trading_days(len(closes)), closes):
             ts = dt.datetime.combine(day, dt.time(18))
-            price = 1.0 if c is None else c
-            rows.append((symbol, day, price, price, price, c, volume, ts))
+            close = None if c is None else float(c)
+            price = 1.0 if c is None else float(c)
+            rows.append((symbol, day, price, price, price, close, volume, ts))
     return spark.createDataFrame(rows, SCHEMAS["daily_bars"])
