@@ -52,17 +52,29 @@ def bin_grid(ranges: DataFrame, key: list[str], bins: int) -> DataFrame:
 
 
 def return_histogram(bars: DataFrame, bins: int = RETURN_BINS, min_returns: int = 10) -> DataFrame:
-    """Per symbol, counts of daily returns in ``bins`` equal bins over its own range."""
+    """Per symbol, counts of daily returns in ``bins`` equal bins over its own range.
+
+    The returns arrive partitioned by symbol from their windows, so both the
+    (symbol, bin) count and the per-symbol gathering of at most ``bins`` counts
+    reuse that partitioning: the histogram adds no shuffle of its own.
+    """
     rows = with_min_rows(statistic_rows(bars), min_returns)
     lo, hi = widened(F.min("r").over(whole()), F.max("r").over(whole()))
-    rows = rows.withColumn("lo", lo).withColumn("hi", hi)
-    counts = (rows.withColumn("bin", bin_of(F.col("r"), F.col("lo"), F.col("hi"), bins))
-              .groupBy("symbol", "bin").agg(F.count(F.lit(1)).alias("count")))
-    ranges = rows.groupBy("symbol").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-    grid = bin_grid(ranges, ["symbol"], bins)
-    return (grid.join(counts, ["symbol", "bin"], "left")
-            .select("symbol", F.col("bin").cast("int"), "bin_low", "bin_high",
-                    F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
+    binned = rows.select("symbol", lo.alias("lo"), hi.alias("hi"), "r")
+    binned = binned.withColumn("bin", bin_of(F.col("r"), F.col("lo"), F.col("hi"), bins))
+    counts = binned.groupBy("symbol", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    per_symbol = counts.groupBy("symbol").agg(
+        F.first("lo").alias("lo"), F.first("hi").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("_counts"))
+    d = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    grid = per_symbol.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    return grid.select(
+        "symbol", F.col("bin").cast("int"),
+        (F.col("lo") + (F.col("bin") - 1) * d).alias("bin_low"),
+        (F.col("lo") + F.col("bin") * d).alias("bin_high"),
+        F.coalesce(F.try_element_at("_counts", F.col("bin")), F.lit(0)).cast("bigint")
+        .alias("count"))
 
 
 def volatility_histogram(summary: DataFrame, bins: int = VOLATILITY_BINS) -> DataFrame:

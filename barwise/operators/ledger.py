@@ -34,11 +34,13 @@ ALL_IN = "all_in"          # buy with all cash, sell the whole holding
 def split_action_log(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean log (one buy/sell/hold per run and step) and the quarantined rows.
 
-    Rows logged twice are identical, so one copy per (run_id, step) is kept by a
-    hash aggregation that collapses copies before the shuffle.
+    Rows logged twice are identical, so a distinct over the logged columns keeps
+    one copy per (run_id, step); it is a hash aggregation whose map-side step
+    collapses copies before the shuffle.
     """
     word = normalised_action(F.col("action"))
-    once = actions.dropDuplicates(["run_id", "step"]).withColumn("_word", word)
+    once = actions.select("symbol", "run_id", "step", "trade_date", "action").distinct() \
+        .withColumn("_word", word)
     known = F.coalesce(F.col("_word").isin(ACTIONS), F.lit(False))
     clean = once.where(known).select("symbol", "run_id", "step", "trade_date",
                                      F.col("_word").alias("action"))
@@ -52,7 +54,7 @@ def split_action_log(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ledger_steps(actions: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per logged (run_id, step) with its action (unknown words as hold)."""
     word = normalised_action(F.col("action"))
-    a = actions.dropDuplicates(["run_id", "step"]).select(
+    a = actions.select("symbol", "run_id", "step", "trade_date", "action").distinct().select(
         "symbol", "run_id", "step", "trade_date",
         F.when(word.isin(ACTIONS), word).otherwise("hold").alias("action"))
     return a.join(runs.select("run_id", "env", "initial_cash"), "run_id")
@@ -89,11 +91,24 @@ def action_context(bars: DataFrame, keys: DataFrame) -> DataFrame:
         F.col("_next.price").alias("next_price"))
 
 
-def priced_steps(actions: DataFrame, runs: DataFrame, bars: DataFrame) -> DataFrame:
-    """Ledger steps with their price and the bar context of their date."""
+PRICE_CONTEXT = ["price", "next_price"]
+BAR_CONTEXT = ["open", "high", "low", "close", "volume", "next_date", "next_open", "next_high",
+               "next_low", "next_close", "next_volume"]
+
+
+def priced_steps(actions: DataFrame, runs: DataFrame, bars: DataFrame,
+                 context: list[str] | None = None) -> DataFrame:
+    """Ledger steps with their price and the requested bar context of their date.
+
+    The as-of lookup needs only the distinct (symbol, trade_date) pairs of the
+    log, taken from two columns of the raw log with a map-side distinct, so the
+    log is deduplicated once, for the steps themselves.
+    """
+    keep = PRICE_CONTEXT + [c for c in (context or []) if c not in PRICE_CONTEXT]
     steps = ledger_steps(actions, runs)
-    keys = steps.select("symbol", "trade_date").distinct()
-    return steps.join(action_context(bars, keys), ["symbol", "trade_date"], "left")
+    keys = actions.select("symbol", "trade_date").distinct()
+    ctx = action_context(bars, keys).select("symbol", "trade_date", *keep)
+    return steps.join(ctx, ["symbol", "trade_date"], "left")
 
 
 LEDGER_FIELDS = [
@@ -112,25 +127,20 @@ def fold_run(steps: pd.DataFrame) -> pd.DataFrame:
 
     unit_share buys one share when cash > price (strictly) and sells one when
     any is held.  all_in buys round((cash - cash mod price) / price) shares and
-    sells the whole holding.  A step without a price trades nothing.
+    sells the whole holding.  A step without a price trades nothing.  The loop
+    runs on plain Python floats, which is several times faster than NumPy
+    scalars for this sequential arithmetic.
     """
     steps = steps.sort_values("step", kind="stable").reset_index(drop=True)
-    env = steps["env"].iat[0]
-    cash = float(steps["initial_cash"].iat[0])
-    initial = cash
+    unit = steps["env"].iat[0] == UNIT_SHARE
+    cash = initial = float(steps["initial_cash"].iat[0])
     shares = 0
-    n = len(steps)
-    out = {k: np.empty(n, dtype=t) for k, t in
-           [("cash_before", "f8"), ("shares_before", "i8"), ("cash", "f8"),
-            ("shares", "i8"), ("asset", "f8")]}
-    actions = steps["action"].to_numpy()
-    prices = steps["price"].to_numpy(dtype="f8", na_value=np.nan)
-    unit = env == UNIT_SHARE
-    for i in range(n):
-        out["cash_before"][i] = cash
-        out["shares_before"][i] = shares
-        price = prices[i]
-        act = actions[i]
+    prices = steps["price"].to_numpy(dtype="f8", na_value=np.nan).tolist()
+    actions = steps["action"].tolist()
+    cash_before, shares_before, cash_after, shares_after, asset = [], [], [], [], []
+    for act, price in zip(actions, prices):
+        cash_before.append(cash)
+        shares_before.append(shares)
         if price == price:
             if act == "buy":
                 if unit:
@@ -148,14 +158,17 @@ def fold_run(steps: pd.DataFrame) -> pd.DataFrame:
                 else:
                     cash += shares * price
                     shares = 0
-        out["cash"][i] = cash
-        out["shares"][i] = shares
-        out["asset"][i] = cash + shares * price
+        cash_after.append(cash)
+        shares_after.append(shares)
+        asset.append(cash + shares * price)
     res = steps.copy()
-    for k, v in out.items():
-        res[k] = v
+    res["cash_before"] = np.array(cash_before, dtype="f8")
+    res["shares_before"] = np.array(shares_before, dtype="i8")
+    res["cash"] = np.array(cash_after, dtype="f8")
+    res["shares"] = np.array(shares_after, dtype="i8")
+    res["asset"] = np.array(asset, dtype="f8")
     res["reward"] = res["asset"] - initial
-    res["done"] = np.arange(n) == n - 1
+    res["done"] = np.arange(len(res)) == len(res) - 1
     return res
 
 
@@ -167,11 +180,15 @@ def replay(steps: DataFrame) -> DataFrame:
 
 
 def ledger(actions: DataFrame, runs: DataFrame, bars: DataFrame,
-           env: str | None = None) -> DataFrame:
-    """Replayed account rows of all runs, or of the runs of one env."""
+           env: str | None = None, context: list[str] | None = None) -> DataFrame:
+    """Replayed account rows of all runs, or of the runs of one env.
+
+    Only the price columns and the requested ``context`` columns travel through
+    the fold, which keeps the Arrow transfer to the Python workers narrow.
+    """
     if env is not None:
         runs = runs.where(F.col("env") == env)
-    return replay(priced_steps(actions, runs, bars))
+    return replay(priced_steps(actions, runs, bars, context))
 
 
 LEDGER_COLUMNS = ["symbol", "run_id", "step", "trade_date", "action", "price", "cash",

@@ -20,9 +20,10 @@ def clean_action_log(spark: SparkSession, folder: str,
     return clean
 
 
-def ledger_rows(spark: SparkSession, folder: str, env: str | None = None) -> DataFrame:
+def ledger_rows(spark: SparkSession, folder: str, env: str | None = None,
+                context: list[str] | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return L.ledger(t.agent_actions, t.agent_runs, B.current_bars(t.daily_bars), env)
+    return L.ledger(t.agent_actions, t.agent_runs, B.current_bars(t.daily_bars), env, context)
 
 
 def ledger_unit(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,11 +47,11 @@ def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_features(spark: SparkSession, folder: str) -> DataFrame:
-    return L.state_features(ledger_rows(spark, folder))
+    return L.state_features(ledger_rows(spark, folder, context=L.BAR_CONTEXT))
 
 
 def transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return L.transitions(ledger_rows(spark, folder))
+    return L.transitions(ledger_rows(spark, folder, context=L.BAR_CONTEXT))
 
 
 def recent_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,3 +123,14 @@ def read_export(spark: SparkSession, root: str, folder: str = "prices") -> Inges
     lines = raw.select(rel.alias("path"), F.posexplode(F.split(F.col("value"), "\n")))
     return ingest_lines(lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"),
                                      F.col("col").alias("text")), folder)
+
+
+def read_bars_csv(spark: SparkSession, path: str) -> Ingested:
+    """Read one headed price CSV; the symbol is the file name without ``.csv``."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    raw = (spark.read.text(path, wholetext=True)
+           .select(F.posexplode(F.split(F.col("value"), "\\n"))))
+    lines = raw.select(F.lit(f"prices/{name}").alias("path"),
+                       (F.col("pos") + 1).cast("int").alias("line_no"),
+                       F.col("col").alias("text"))
+    return ingest_lines(lines)

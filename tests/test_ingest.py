@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from barwise.sources.price_files import ingest_lines, read_export
+from barwise.sources.price_files import ingest_lines, read_bars_csv, read_export
 
 
 def _lines(spark, files: dict[str, list[str]]):
@@ -63,3 +63,11 @@ def test_read_export_from_files(spark, scratch):
     assert r.bars.count() == 3
     assert r.quarantine.count() == 4
     assert r.rejected.count() == 1
+
+
+def test_read_single_csv(spark, scratch):
+    path = os.path.join(scratch, "100001abETF.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write("\r\n".join(FILES["prices/100001abETF.csv"]) + "\r\n")
+    r = read_bars_csv(spark, path)
+    assert r.bars.count() == 2 and r.quarantine.count() == 4
