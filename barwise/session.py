@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,15 +42,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts all live below it, so on a
-    cluster it must be a shared file system path.  The setting is read from the
-    session; set it before calling a job that writes.
+    cluster it must be a shared file system path, and it is read from the
+    session.  Only a single-machine (``local``) session without the setting gets
+    a fresh folder of its own, since there every task sees the same disk.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="barwise-ckpt-")
         if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(path)
+            path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before "
@@ -57,6 +62,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the job settings and resolve the checkpoint folder; every job calls it."""
+    apply_job_conf(spark)
+    checkpoint_dir(spark)
+    return spark
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return "/".join([checkpoint_dir(spark), "barwise", *parts])

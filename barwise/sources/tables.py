@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwise.session import prepare
+
 SCHEMAS = {
     "listings": "symbol string, name string, exchange string, asset_kind string, "
                 "currency string, listed_on date",
@@ -43,10 +45,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).daily_bars``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, folder).daily_bars``.
+
+    Opening a folder prepares the session (UTC time zone, adaptive execution,
+    checkpoint folder), so every job runs with the settings it assumes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
