@@ -15,7 +15,7 @@ from barwise.operators import distributions as D
 from barwise.operators import returns as RT
 from barwise.operators import risk as R
 from barwise.operators import samples as S
-from barwise.session import job_path
+from barwise.session import job_path, prepare
 from barwise.sources.sinks import read_back, replace_table
 from barwise.sources.tables import SCHEMAS, Tables
 
@@ -191,3 +191,16 @@ def ingest_price_files(spark: SparkSession, folder: str, out_path: str | None =
     replace_table(result.quarantine, f"{out}/quarantine")
     replace_table(result.rejected, f"{out}/rejected_files")
     return read_back(spark, f"{out}/bars")
+
+
+def read_bars_dir(spark: SparkSession, root: str, folder: str = "prices") -> DataFrame:
+    """Typed bars read from the export's CSV files in ``root/<folder>``, one symbol per file.
+
+    The same parsing rules as ``ingest_price_files``, applied to files on disk:
+    only ``*.csv`` files directly in the folder count, and bad lines and
+    rejected files are left out of the bars.
+    """
+    from barwise.sources.price_files import read_export
+
+    prepare(spark)
+    return read_export(spark, root, folder).bars
