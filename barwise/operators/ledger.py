@@ -52,11 +52,15 @@ def split_action_log(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ledger_steps(actions: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per logged (run_id, step) with its action (unknown words as hold)."""
+    """Logged steps with their action (unknown words as hold) and run settings.
+
+    Rows logged twice are identical copies, so they are not removed here: the
+    replay drops them inside each run's group, which saves a shuffle of the
+    whole log for a distinct.
+    """
     word = normalised_action(F.col("action"))
-    a = actions.select("symbol", "run_id", "step", "trade_date", "action").distinct().select(
-        "symbol", "run_id", "step", "trade_date",
-        F.when(word.isin(ACTIONS), word).otherwise("hold").alias("action"))
+    a = actions.select("symbol", "run_id", "step", "trade_date",
+                       F.when(word.isin(ACTIONS), word).otherwise("hold").alias("action"))
     return a.join(runs.select("run_id", "env", "initial_cash"), "run_id")
 
 
@@ -101,8 +105,8 @@ def priced_steps(actions: DataFrame, runs: DataFrame, bars: DataFrame,
     """Ledger steps with their price and the requested bar context of their date.
 
     The as-of lookup needs only the distinct (symbol, trade_date) pairs of the
-    log, taken from two columns of the raw log with a map-side distinct, so the
-    log is deduplicated once, for the steps themselves.
+    log, taken from two columns of the raw log with a map-side distinct.  The
+    steps themselves are shuffled once, by run, for the replay.
     """
     keep = PRICE_CONTEXT + [c for c in (context or []) if c not in PRICE_CONTEXT]
     steps = ledger_steps(actions, runs)
@@ -125,18 +129,25 @@ LEDGER_FIELDS = [
 def fold_run(steps: pd.DataFrame) -> pd.DataFrame:
     """Replay one run's steps in order; the account rule depends on the run's env.
 
+    A step logged twice appears twice in the group with identical values and
+    is replayed once.
+
     unit_share buys one share when cash > price (strictly) and sells one when
     any is held.  all_in buys round((cash - cash mod price) / price) shares and
     sells the whole holding.  A step without a price trades nothing.  The loop
     runs on plain Python floats, which is several times faster than NumPy
     scalars for this sequential arithmetic.
     """
-    steps = steps.sort_values("step", kind="stable").reset_index(drop=True)
+    order = np.argsort(steps["step"].to_numpy(), kind="stable")
+    step_no = steps["step"].to_numpy()[order]
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = step_no[1:] != step_no[:-1]
+    order = order[first]
     unit = steps["env"].iat[0] == UNIT_SHARE
     cash = initial = float(steps["initial_cash"].iat[0])
     shares = 0
-    prices = steps["price"].to_numpy(dtype="f8", na_value=np.nan).tolist()
-    actions = steps["action"].tolist()
+    prices = steps["price"].to_numpy(dtype="f8", na_value=np.nan)[order].tolist()
+    actions = steps["action"].to_numpy()[order].tolist()
     cash_before, shares_before, cash_after, shares_after, asset = [], [], [], [], []
     for act, price in zip(actions, prices):
         cash_before.append(cash)
@@ -161,22 +172,34 @@ def fold_run(steps: pd.DataFrame) -> pd.DataFrame:
         cash_after.append(cash)
         shares_after.append(shares)
         asset.append(cash + shares * price)
-    res = steps.copy()
-    res["cash_before"] = np.array(cash_before, dtype="f8")
-    res["shares_before"] = np.array(shares_before, dtype="i8")
-    res["cash"] = np.array(cash_after, dtype="f8")
-    res["shares"] = np.array(shares_after, dtype="i8")
-    res["asset"] = np.array(asset, dtype="f8")
-    res["reward"] = res["asset"] - initial
-    res["done"] = np.arange(len(res)) == len(res) - 1
-    return res
+    worth = np.array(asset, dtype="f8")
+    done = np.zeros(len(order), dtype=bool)
+    done[-1:] = True
+    return pd.DataFrame({
+        **{c: steps[c].to_numpy()[order] for c in steps.columns},
+        "cash_before": np.array(cash_before, dtype="f8"),
+        "shares_before": np.array(shares_before, dtype="i8"),
+        "cash": np.array(cash_after, dtype="f8"),
+        "shares": np.array(shares_after, dtype="i8"),
+        "asset": worth,
+        "reward": worth - initial,
+        "done": done,
+    })
 
 
 def replay(steps: DataFrame) -> DataFrame:
-    """Fold every run's priced steps into account rows (one group per run_id)."""
+    """Fold every run's priced steps into account rows (one group per run_id).
+
+    The fold is Python work per row, so its parallelism should follow the row
+    count rather than the byte size: the steps are hash-partitioned by run into
+    the session's shuffle partition count, which adaptive execution does not
+    coalesce, and the grouping reuses that partitioning.
+    """
     ship_code()
     schema = T.StructType([*steps.schema.fields, *LEDGER_FIELDS])
-    return steps.groupBy("run_id").applyInPandas(fold_run, schema)
+    parts = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (steps.repartition(parts, "run_id")
+            .groupBy("run_id").applyInPandas(fold_run, schema))
 
 
 def ledger(actions: DataFrame, runs: DataFrame, bars: DataFrame,
