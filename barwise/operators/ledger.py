@@ -51,17 +51,21 @@ def split_action_log(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def ledger_steps(actions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Logged steps with their action (unknown words as hold) and run settings.
+def logged_steps(actions: DataFrame) -> DataFrame:
+    """Logged steps with their action trimmed and lower-cased, unknown words as hold.
 
     Rows logged twice are identical copies, so they are not removed here: the
     replay drops them inside each run's group, which saves a shuffle of the
     whole log for a distinct.
     """
     word = normalised_action(F.col("action"))
-    a = actions.select("symbol", "run_id", "step", "trade_date",
-                       F.when(word.isin(ACTIONS), word).otherwise("hold").alias("action"))
-    return a.join(runs.select("run_id", "env", "initial_cash"), "run_id")
+    return actions.select("symbol", "run_id", "step", "trade_date",
+                          F.when(word.isin(ACTIONS), word).otherwise("hold").alias("action"))
+
+
+def ledger_steps(actions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Logged steps with their action and their run's env and starting cash."""
+    return logged_steps(actions).join(runs.select("run_id", "env", "initial_cash"), "run_id")
 
 
 def action_context(bars: DataFrame, keys: DataFrame) -> DataFrame:
@@ -106,13 +110,15 @@ def priced_steps(actions: DataFrame, runs: DataFrame, bars: DataFrame,
 
     The as-of lookup needs only the distinct (symbol, trade_date) pairs of the
     log, taken from two columns of the raw log with a map-side distinct.  The
-    steps themselves are shuffled once, by run, for the replay.
+    steps meet their prices first and their runs last: the run join, when it
+    shuffles, leaves the steps partitioned by run_id, which the replay's
+    grouping reuses, so the log is shuffled at most twice.
     """
     keep = PRICE_CONTEXT + [c for c in (context or []) if c not in PRICE_CONTEXT]
-    steps = ledger_steps(actions, runs)
     keys = actions.select("symbol", "trade_date").distinct()
     ctx = action_context(bars, keys).select("symbol", "trade_date", *keep)
-    return steps.join(ctx, ["symbol", "trade_date"], "left")
+    priced = logged_steps(actions).join(ctx, ["symbol", "trade_date"], "left")
+    return priced.join(runs.select("run_id", "env", "initial_cash"), "run_id")
 
 
 LEDGER_FIELDS = [
@@ -190,16 +196,12 @@ def fold_run(steps: pd.DataFrame) -> pd.DataFrame:
 def replay(steps: DataFrame) -> DataFrame:
     """Fold every run's priced steps into account rows (one group per run_id).
 
-    The fold is Python work per row, so its parallelism should follow the row
-    count rather than the byte size: the steps are hash-partitioned by run into
-    the session's shuffle partition count, which adaptive execution does not
-    coalesce, and the grouping reuses that partitioning.
+    A run is bounded by its episode (one step per bar), so no group is large
+    however many runs trade a hot symbol.
     """
     ship_code()
     schema = T.StructType([*steps.schema.fields, *LEDGER_FIELDS])
-    parts = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (steps.repartition(parts, "run_id")
-            .groupBy("run_id").applyInPandas(fold_run, schema))
+    return steps.groupBy("run_id").applyInPandas(fold_run, schema)
 
 
 def ledger(actions: DataFrame, runs: DataFrame, bars: DataFrame,

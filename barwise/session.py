@@ -8,16 +8,24 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC so dates derived from timestamps do not move
-# with the host, AQE so shuffle partitions are coalesced and skewed join
-# partitions are split at run time, Arrow for the grouped pandas steps.
-RECOMMENDED_CONF = {
+# Settings the results depend on, applied to every session a job runs in: UTC
+# so dates derived from timestamps do not move with the host, and dynamic
+# partition overwrite so a partitioned replace touches only its partitions.
+REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+# Settings the plans are designed for, set when this package builds a session:
+# AQE so shuffle partitions are coalesced and skewed join partitions are split
+# at run time, Arrow for pandas conversions.  Jobs do not force them on a
+# session they are given, so a cluster's own tuning stays in effect.
+RECOMMENDED_CONF = {
+    **REQUIRED_CONF,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -33,8 +41,8 @@ def build_session(master: str | None = None, app_name: str = "barwise",
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the jobs assume to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
+    """Apply the runtime SQL settings the results depend on to an existing session."""
+    for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
 
 
