@@ -55,6 +55,22 @@ def direction_fit(spark: SparkSession, folder: str) -> DataFrame:
     return fit(bars, runs)
 
 
+def direction_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, F1 and support of each direction model's test calls.
+
+    Rows Down and Up per model, with macro and weighted means, from the same
+    test predictions as ``direction_fit``; the report is one aggregation per
+    model over its predictions.
+    """
+    from pyspark.sql import functions as F
+
+    from barwise.operators.backtest import classification_report
+
+    calls = direction_fit(spark, folder).select(
+        "model_id", F.col("target").alias("truth"), F.col("predicted").alias("guess"))
+    return classification_report(calls)
+
+
 def lstm_weights(spark: SparkSession, folder: str, max_epochs: int | None = None) -> DataFrame:
     from barwise.models import lstm_jobs as LJ
 

@@ -131,3 +131,39 @@ def test_fitted_q_recovers_a_two_state_policy(spark):
         F.element_at(F.col("q"), 1).alias("q0"), "greedy_action", "run_id", "step")
         .join(t.select("step", F.element_at("state", 1).alias("s")), "step").collect()}
     assert by_state == {0.0: "buy", 1.0: "sell"}
+
+
+def _report_by_hand(truth: list[int], guess: list[int]) -> dict[str, tuple]:
+    """Per-class and averaged precision, recall, F1 and support, counted directly."""
+    out = {}
+    for label, c in (("Down", 0), ("Up", 1)):
+        tp = sum(1 for t, g in zip(truth, guess) if t == c and g == c)
+        pp = sum(1 for g in guess if g == c)
+        sup = sum(1 for t in truth if t == c)
+        p = tp / pp if pp else 0.0
+        r = tp / sup if sup else 0.0
+        f = 2 * p * r / (p + r) if p + r else 0.0
+        out[label] = (p, r, f, sup)
+    n = len(truth)
+    down, up = out["Down"], out["Up"]
+    out["macro avg"] = tuple((down[i] + up[i]) / 2 for i in range(3)) + (n,)
+    out["weighted avg"] = tuple((down[i] * down[3] + up[i] * up[3]) / n if n else 0.0
+                                for i in range(3)) + (n,)
+    return out
+
+
+def test_direction_report_matches_counts_of_its_predictions(spark, small_dir):
+    from barwise.plans import models
+
+    preds = models.direction_fit(spark, small_dir).collect()
+    report = models.direction_report(spark, small_dir).collect()
+    assert preds and report
+    for mid in {p.model_id for p in preds}:
+        mine = [p for p in preds if p.model_id == mid]
+        want = _report_by_hand([p.target for p in mine], [p.predicted for p in mine])
+        got = {r.label: (r.precision, r.recall, r.f1, r.support) for r in report
+               if r.model_id == mid}
+        assert set(got) == set(want)
+        for label, row in want.items():
+            assert got[label][3] == row[3]
+            assert np.allclose(got[label][:3], row[:3])
