@@ -9,23 +9,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the results depend on, applied to every session a job runs in: UTC
-# so dates derived from timestamps do not move with the host, and dynamic
-# partition overwrite so a partitioned replace touches only its partitions.
+# so dates derived from timestamps do not move with the host, dynamic
+# partition overwrite so a partitioned replace touches only its partitions,
+# and Arrow so results and inputs convert to and from pandas the same way
+# (a null inside an array becomes NaN) whichever session runs the job.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 # Settings the plans are designed for, set when this package builds a session:
 # AQE so shuffle partitions are coalesced and skewed join partitions are split
-# at run time, Arrow for pandas conversions.  Jobs do not force them on a
-# session they are given, so a cluster's own tuning stays in effect.
+# at run time.  Jobs do not force them on a session they are given, so a
+# cluster's own tuning stays in effect.
 RECOMMENDED_CONF = {
     **REQUIRED_CONF,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 

@@ -32,7 +32,9 @@ def _norm(v):
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        # A null inside an array reads back as None or, through Arrow, as NaN.
+        return tuple(None if x is None or (isinstance(x, float) and math.isnan(x))
+                     else _norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
