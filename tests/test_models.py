@@ -167,3 +167,60 @@ def test_direction_report_matches_counts_of_its_predictions(spark, small_dir):
         for label, row in want.items():
             assert got[label][3] == row[3]
             assert np.allclose(got[label][:3], row[:3])
+
+
+def _series_by_hand(folder: str, symbol: str):
+    """A symbol's current non-null closes in date order, computed with pandas."""
+    import os
+
+    import pandas as pd
+
+    bars = pd.read_parquet(os.path.join(folder, "daily_bars.parquet"))
+    bars = bars[bars["symbol"] == symbol].sort_values("ingested_at")
+    cur = bars.groupby("trade_date", as_index=False).tail(1).sort_values("trade_date")
+    cur = cur[cur["close"].notna()]
+    return cur["trade_date"].tolist(), cur["close"].to_numpy(dtype="f8")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_linear_jobs_match_least_squares_by_hand(spark, small_dir, scale):
+    import os
+
+    from barwise.plans import models
+
+    folder = os.path.join(os.path.dirname(small_dir), scale)
+    fits = models.linear_fit(spark, folder).collect()
+    preds = models.linear_predict(spark, folder).collect()
+    calls = {r.model_id: r for r in models.linear_next_day_signal(spark, folder).collect()}
+    runs = spark.read.parquet(os.path.join(folder, "model_runs.parquet")) \
+        .where(F.col("kind") == "linear").collect()
+    assert fits and len(fits) == len(runs)
+    for run in runs:
+        fit = next(f for f in fits if f.model_id == run.model_id)
+        dates, close = _series_by_hand(folder, run.symbol)
+        lo, hi = close.min(), close.max()
+        span = hi - lo if hi > lo else 1.0
+        z = (close - lo) / span
+        L = run.lookback
+        x = np.array([z[t - L:t] for t in range(L, len(z))])
+        y = z[L:]
+        k = int(np.floor(0.8 * len(y)))
+        design = np.hstack([x[:k], np.ones((k, 1))])
+        best, *_ = np.linalg.lstsq(design, y[:k], rcond=None)
+        sse_best = float(np.sum((design @ best - y[:k]) ** 2))
+        mine = np.append(np.array(fit.weights), fit.intercept)
+        sse_mine = float(np.sum((design @ mine - y[:k]) ** 2))
+        assert fit.train_rows == k
+        assert sse_mine <= sse_best * (1 + 1e-6) + 1e-12
+        got = {p.trade_date: p for p in preds if p.model_id == run.model_id}
+        assert len(got) == len(y) - k
+        for t in range(k, len(y)):
+            want = (best[:-1] @ x[t] + best[-1]) * span + lo
+            row = got[dates[L + t]]
+            assert row.actual == close[L + t]
+            assert abs(row.predicted - want) <= 1e-6 * max(1.0, abs(want))
+        call = calls[run.model_id]
+        forecast = (best[:-1] @ z[-L:] + best[-1]) * span + lo
+        assert abs(call.forecast - forecast) <= 1e-6 * max(1.0, abs(forecast))
+        assert call.last_close == close[-1]
+        assert call.signal == ("buy" if (forecast - close[-1]) / close[-1] > 0 else "sell")
