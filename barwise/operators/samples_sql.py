@@ -119,3 +119,22 @@ SELECT symbol, max(trade_date) AS last_date, arg_max(close, idx) AS last_close,
        list(scaled ORDER BY idx) AS features
 FROM ({SCALED_SERIES_SQL}) WHERE n >= 60 AND idx >= n - 60 GROUP BY symbol
 """
+
+# Trimmed scaled windows of every pooled model's symbols; the lookback is the
+# model's own, so the features are a correlated list over the scaled series.
+POOLED_SAMPLES_SQL = f"""
+WITH sc AS ({SCALED_SERIES_SQL}),
+s AS (SELECT *, lead(trade_date) OVER (PARTITION BY symbol ORDER BY idx) AS report_date FROM sc),
+m AS (SELECT model_id, lookback, test_start, unnest(symbols) AS symbol,
+             unnest(generate_series(0, len(symbols) - 1)) AS symbol_id
+      FROM model_runs WHERE kind = 'lstm_pooled')
+SELECT m.model_id, s.symbol, CAST(m.symbol_id AS INTEGER) AS symbol_id, s.trade_date,
+       s.report_date,
+       (SELECT list(p.scaled ORDER BY p.idx) FROM sc p
+        WHERE p.symbol = s.symbol AND p.idx BETWEEN s.idx - m.lookback AND s.idx - 1) AS features,
+       s.scaled AS label,
+       CASE WHEN m.test_start IS NOT NULL AND s.report_date >= m.test_start
+            THEN 'test' ELSE 'train' END AS split
+FROM s JOIN m ON s.symbol = m.symbol
+WHERE s.idx >= m.lookback AND s.report_date IS NOT NULL
+"""
