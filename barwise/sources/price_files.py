@@ -55,7 +55,9 @@ def ingest_lines(lines: DataFrame, folder: str = "prices") -> Ingested:
     in_folder = (F.col("path").startswith(prefix)
                  & ~F.substring_index(F.col("path"), prefix, -1).contains("/")
                  & F.col("path").endswith(".csv"))
-    files = lines.where(in_folder).dropDuplicates(["path", "line_no"])
+    # Rows equal in path and line_no are identical copies: a hash distinct
+    # collapses them map-side.
+    files = lines.where(in_folder).select("path", "line_no", "text").distinct()
     files = files.withColumn(
         "symbol", F.regexp_extract(F.col("path"), r"([^/]+)\.csv$", 1))
 
@@ -96,14 +98,17 @@ def ingest_lines(lines: DataFrame, folder: str = "prices") -> Ingested:
     bad_lines = typed.where(F.col("_bad")).select(
         "path", "line_no", F.lit("empty or unparsable field").alias("reason"))
     good = typed.where(~F.col("_bad"))
+    # One aggregation per (symbol, trade_date) decides whether the date has a
+    # single distinct line (min = max) and takes its values; it combines
+    # map-side, so repeated lines collapse before the shuffle.
+    values = ["open", "high", "low", "close", "volume"]
     per_date = good.groupBy("symbol", "trade_date").agg(
-        F.count_distinct("line").alias("_versions"))
-    good = good.join(per_date, ["symbol", "trade_date"])
-    conflicts = good.where(F.col("_versions") > 1).select(
-        "path", "line_no", F.lit("date has conflicting lines").alias("reason"))
-    bars = (good.where(F.col("_versions") == 1)
-            .dropDuplicates(["symbol", "trade_date"])
-            .select("symbol", "trade_date", "open", "high", "low", "close", "volume"))
+        (F.min("line") == F.max("line")).alias("_single"),
+        *[F.first(c).alias(c) for c in values])
+    bars = per_date.where(F.col("_single")).select("symbol", "trade_date", *values)
+    conflicts = (good.join(per_date.where(~F.col("_single")).select("symbol", "trade_date"),
+                           ["symbol", "trade_date"], "left_semi")
+                 .select("path", "line_no", F.lit("date has conflicting lines").alias("reason")))
     return Ingested(bars=bars, quarantine=bad_lines.unionByName(conflicts), rejected=rejected)
 
 
