@@ -63,11 +63,6 @@ def logged_steps(actions: DataFrame) -> DataFrame:
                           F.when(word.isin(ACTIONS), word).otherwise("hold").alias("action"))
 
 
-def ledger_steps(actions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Logged steps with their action and their run's env and starting cash."""
-    return logged_steps(actions).join(runs.select("run_id", "env", "initial_cash"), "run_id")
-
-
 def action_context(bars: DataFrame, keys: DataFrame) -> DataFrame:
     """Price, bar and next bar for each distinct (symbol, trade_date) of ``keys``.
 
