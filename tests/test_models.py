@@ -224,3 +224,48 @@ def test_linear_jobs_match_least_squares_by_hand(spark, small_dir, scale):
         assert abs(call.forecast - forecast) <= 1e-6 * max(1.0, abs(forecast))
         assert call.last_close == close[-1]
         assert call.signal == ("buy" if (forecast - close[-1]) / close[-1] > 0 else "sell")
+
+
+def _lstm_by_hand(params: dict, layers: int, hidden: int, window: list[float],
+                  emb: list[float] | None = None) -> float:
+    """One window through the stacked LSTM, scalar by scalar, with the textbook gates."""
+    import math
+
+    def sig(v):
+        return 1.0 / (1.0 + math.exp(-v))
+
+    seq = [[v] + (emb or []) for v in window]
+    for layer in range(layers):
+        wx, wh, b = params[f"wx{layer}"], params[f"wh{layer}"], params[f"b{layer}"]
+        h, c, outs = [0.0] * hidden, [0.0] * hidden, []
+        for xt in seq:
+            a = [b[j] + sum(xt[k] * wx[k][j] for k in range(len(xt)))
+                 + sum(h[k] * wh[k][j] for k in range(hidden)) for j in range(4 * hidden)]
+            i = [sig(a[j]) for j in range(hidden)]
+            f = [sig(a[hidden + j]) for j in range(hidden)]
+            g = [math.tanh(a[2 * hidden + j]) for j in range(hidden)]
+            o = [sig(a[3 * hidden + j]) for j in range(hidden)]
+            c = [f[j] * c[j] + i[j] * g[j] for j in range(hidden)]
+            h = [o[j] * math.tanh(c[j]) for j in range(hidden)]
+            outs.append(h)
+        seq = outs
+    return params["by"][0] + sum(seq[-1][k] * params["wy"][k][0] for k in range(hidden))
+
+
+def test_lstm_forward_matches_scalar_loop():
+    # Small made-up weights and windows; gate order input, forget, cell, output.
+    for spec in [RN.LSTMSpec(hidden_size=3, num_layers=2),
+                 RN.LSTMSpec(hidden_size=2, num_layers=1, num_symbols=2, embedding_dim=2)]:
+        params = RN.init_params(spec, 7)
+        plain = {k: v.tolist() for k, v in params.items()}
+        rng = np.random.default_rng(3)
+        x = rng.uniform(0, 1, (5, 4))
+        sym = np.array([0, 1, 1, 0, 1]) if spec.num_symbols else None
+        got = RN.predict(spec, params, x, sym)
+        for n in range(len(x)):
+            emb = plain["emb"][sym[n]] if spec.num_symbols else None
+            want = _lstm_by_hand(plain, spec.num_layers, spec.hidden_size, x[n].tolist(), emb)
+            assert got[n] == pytest.approx(want, rel=1e-12, abs=1e-12)
+        rows = RN.to_rows(params)
+        back = RN.from_rows([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows])
+        assert np.array_equal(RN.predict(spec, back, x, sym), got)
