@@ -95,8 +95,10 @@ def action_context(bars: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 PRICE_CONTEXT = ["price", "next_price"]
-BAR_CONTEXT = ["open", "high", "low", "close", "volume", "next_date", "next_open", "next_high",
-               "next_low", "next_close", "next_volume"]
+# Bar values of the step's date, and of the symbol's next date as well; only the
+# requested ones travel through the replay.
+CURRENT_BAR = ["open", "high", "low", "close", "volume"]
+BAR_CONTEXT = [*CURRENT_BAR, "next_open", "next_high", "next_low", "next_close", "next_volume"]
 
 
 def priced_steps(actions: DataFrame, runs: DataFrame, bars: DataFrame,

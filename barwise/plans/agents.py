@@ -47,7 +47,7 @@ def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_features(spark: SparkSession, folder: str) -> DataFrame:
-    return L.state_features(ledger_rows(spark, folder, context=L.BAR_CONTEXT))
+    return L.state_features(ledger_rows(spark, folder, context=L.CURRENT_BAR))
 
 
 def transitions(spark: SparkSession, folder: str) -> DataFrame:
