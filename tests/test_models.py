@@ -182,7 +182,7 @@ def _series_by_hand(folder: str, symbol: str):
     return cur["trade_date"].tolist(), cur["close"].to_numpy(dtype="f8")
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_linear_jobs_match_least_squares_by_hand(spark, small_dir, scale):
     import os
 
