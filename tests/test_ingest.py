@@ -71,3 +71,42 @@ def test_read_single_csv(spark, scratch):
         fh.write("\r\n".join(FILES["prices/100001abETF.csv"]) + "\r\n")
     r = read_bars_csv(spark, path)
     assert r.bars.count() == 2 and r.quarantine.count() == 4
+
+
+def test_every_data_line_is_a_bar_or_quarantined(spark, small_dir):
+    """On the largest export: nothing is dropped silently, nothing is both kept and quarantined."""
+    from pyspark.sql import functions as F
+
+    from barwise.sources.tables import read_table
+
+    folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
+    lines = read_table(spark, folder, "price_files")
+    r = ingest_lines(lines)
+    rejected = {x.path for x in r.rejected.collect()}
+    reasons = {(q.path, q.line_no): q.reason for q in r.quarantine.collect()}
+    quarantined = set(reasons)
+    kept = {(b.symbol, b.trade_date) for b in r.bars.collect()}
+    data = (lines.where(F.col("path").rlike(r"^prices/[^/]+\.csv$") & (F.col("line_no") > 1))
+            .select("path", "line_no", "text").distinct().collect())
+    seen = 0
+    for row in data:
+        text = row.text.rstrip("\r").strip()
+        if not text:
+            continue
+        if row.path in rejected:
+            assert (row.path, row.line_no) not in quarantined
+            continue
+        seen += 1
+        symbol = row.path[len("prices/"):-len(".csv")]
+        # The files of these tables put the date in the first column.
+        day = text.split(",")[0].strip().replace("/", "-")
+        try:
+            date = dt.date.fromisoformat(day)
+        except ValueError:
+            date = None
+        in_bars = (symbol, date) in kept
+        assert in_bars or (row.path, row.line_no) in quarantined, (row.path, row.line_no)
+        if reasons.get((row.path, row.line_no)) == "date has conflicting lines":
+            assert not in_bars, (row.path, row.line_no)
+    assert seen > 0
+    assert {p for p, _ in quarantined} <= {x.path for x in data} - rejected
