@@ -49,3 +49,31 @@ def test_linear_weights_are_stored_once_per_model(spark, small_dir, scratch):
     stored = models.linear_fit(spark, small_dir, out_path=out)
     ids = [r.model_id for r in stored.collect()]
     assert ids and len(ids) == len(set(ids))
+
+
+def test_action_log_quarantine_holds_exactly_the_unreadable_steps(spark, scratch):
+    import pytest
+
+    root = os.environ.get("TEST_DATA_DIR")
+    odd = os.path.join(root, "odd") if root else None
+    if not odd or not os.path.isdir(odd):
+        pytest.skip("the odd table set is missing")
+    from barwise.plans import agents
+    from barwise.sources.tables import read_table
+
+    out = os.path.join(scratch, "quarantine")
+    clean = {(r.run_id, r.step) for r in agents.clean_action_log(spark, odd, out).collect()}
+    held = spark.read.parquet(out).collect()
+    logged = read_table(spark, odd, "agent_actions").select("run_id", "step", "action") \
+        .distinct().collect()
+    words = {(r.run_id, r.step): r.action for r in logged}
+    assert len(words) == len(logged)
+    assert held and clean.isdisjoint({(q.run_id, q.step) for q in held})
+    assert clean | {(q.run_id, q.step) for q in held} == set(words)
+    for q in held:
+        action = words[(q.run_id, q.step)]
+        if action is None:
+            assert q.reason == "null action"
+        else:
+            assert action.strip().lower() not in {"buy", "sell", "hold"}
+            assert q.reason == "unknown action: " + action.strip().lower()
