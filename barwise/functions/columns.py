@@ -77,7 +77,7 @@ def iso_date_text(d: Column) -> Column:
 
 def normalised_action(action: Column) -> Column:
     """An action word trimmed of white space and lower-cased."""
-    return F.lower(F.trim(action))
+    return F.lower(F.trim(action, F.lit(" \t\n\r\f\v")))
 
 
 def seeded_unit(seed: int, *cols: Column | str) -> Column:

@@ -23,7 +23,8 @@ from barwise.session import ship_code
 
 FEATURES = 256      # random Fourier features approximating the kernel
 PENALTY = 1.0       # soft-margin penalty C
-SWEEPS = 50         # passes of dual coordinate descent
+SWEEPS = 1_000      # passes of dual coordinate descent at most
+TOLERANCE = 1e-2    # stop when no dual variable violates its optimum by more
 
 PREDICTION_SCHEMA = "model_id long, symbol string, trade_date date, target int, " \
                     "predicted int, accuracy double"
@@ -51,14 +52,18 @@ def fit_linear_svm(z: np.ndarray, y01: np.ndarray, c: float = PENALTY, sweeps: i
     q = np.einsum("ij,ij->i", x, x)
     rng = np.random.default_rng(seed)
     for _ in range(sweeps):
+        worst = 0.0
         for i in rng.permutation(len(y)):
             if q[i] == 0:
                 continue
             g = y[i] * (x[i] @ w) - 1.0
             new = min(max(alpha[i] - g / q[i], 0.0), c)
+            worst = max(worst, abs(new - alpha[i]) * q[i])
             if new != alpha[i]:
                 w += (new - alpha[i]) * y[i] * x[i]
                 alpha[i] = new
+        if worst < TOLERANCE:
+            break
     return w
 
 
@@ -98,5 +103,6 @@ def direction_fit(bars: DataFrame, model_runs: DataFrame, kind: str = "svm_rbf")
     """Test-row predictions of every direction model, with the model's accuracy."""
     ship_code()
     models = model_runs.where(F.col("kind") == kind).select("model_id", "symbol", "seed")
-    samples = standardize(direction_samples(bars)).join(models, "symbol")
+    wanted = bars.join(models.select("symbol").distinct(), "symbol", "left_semi")
+    samples = standardize(direction_samples(wanted)).join(models, "symbol")
     return samples.groupBy("model_id").applyInPandas(_per_model, PREDICTION_SCHEMA)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import iso_date_text, nonzero_span
+from barwise.functions.columns import iso_date_text, nonzero_span, ratio
 from barwise.models.series import model_series, train_count, windows
 from barwise.operators import backtest as BT
 from barwise.session import ship_code
@@ -129,9 +129,11 @@ def linear_next_day_signal(bars: DataFrame, model_runs: DataFrame, weights: Data
     ship_code()
     s = model_series(bars, model_runs, [kind]).join(
         weights.select("model_id", "weights", "intercept"), "model_id")
-    nxt = s.groupBy("model_id").applyInPandas(_score_next, NEXT_SCHEMA)
-    end_date = F.lit(end).cast("date") if end else F.col("last_date")
-    change = (F.col("forecast") - F.col("last_close")) / F.col("last_close")
+    # The last trade date counts bars without a close too, which the series leaves out.
+    ends = bars.groupBy("symbol").agg(F.max("trade_date").alias("last_trade"))
+    nxt = s.groupBy("model_id").applyInPandas(_score_next, NEXT_SCHEMA).join(ends, "symbol")
+    end_date = F.lit(end).cast("date") if end else F.col("last_trade")
+    change = ratio(F.col("forecast") - F.col("last_close"), F.col("last_close"))
     return nxt.select(
         "model_id", "symbol", iso_date_text(F.date_add(end_date, 1)).alias("forecast_date"),
         "last_close", "forecast", change.alias("change"),

@@ -22,7 +22,9 @@ def model_series(bars: DataFrame, model_runs: DataFrame, kinds: list[str],
     """Scaled close series of every model of the given kinds, keyed by model_id."""
     models = model_runs.where(F.col("kind").isin(kinds)).select(
         "model_id", "symbol", "lookback", *(extra or []))
-    series = minmax_scale(bars).select("symbol", "idx", "trade_date", "close", "scaled",
+    # Only the symbols that have models are prepared.
+    wanted = bars.join(models.select("symbol").distinct(), "symbol", "left_semi")
+    series = minmax_scale(wanted).select("symbol", "idx", "trade_date", "close", "scaled",
                                        "lo", "hi")
     return series.join(models, "symbol")
 

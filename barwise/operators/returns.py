@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import by_key, carried, change, running, whole
+from barwise.functions.columns import by_key, carried, change, ratio, running, whole
 from barwise.operators.bars import PRICE_COLS
 
 
@@ -52,8 +52,11 @@ def wealth_and_peak(rows: DataFrame) -> DataFrame:
 
 
 def drawdown_series(bars: DataFrame) -> DataFrame:
-    """Wealth index, running peak and drawdown (wealth - peak) / peak per row kept."""
+    """Wealth index, running peak and drawdown (wealth - peak) / peak per row kept.
+
+    The drawdown is NULL while the peak is 0, after a first return of -100%.
+    """
     rows = wealth_and_peak(statistic_rows(bars))
     return rows.select(
         "symbol", "trade_date", "r", "wealth", "peak",
-        ((F.col("wealth") - F.col("peak")) / F.col("peak")).alias("drawdown"))
+        ratio(F.col("wealth") - F.col("peak"), F.col("peak")).alias("drawdown"))

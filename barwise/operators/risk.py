@@ -2,7 +2,7 @@
 
 Each report is one window pass (returns, wealth, peak) followed by one
 ``groupBy("symbol")`` whose input is already partitioned by symbol, so the
-whole report plans as a single shuffle of the current bars.
+report adds one shuffle at most to that of the current bars.
 """
 
 from __future__ import annotations
@@ -27,16 +27,17 @@ def risk_summary(bars: DataFrame, min_returns: int = MIN_RETURNS,
     The base of the total return is the first close *kept*: the first bar has
     no return and is dropped with the other incomplete rows, while ``n`` counts
     the returns.  The Sharpe ratio uses the annualised geometric return and a
-    zero risk-free rate; it is NULL when the volatility is 0.  The drawdown's
+    zero risk-free rate; it is NULL when the volatility is 0.  The total return is
+    NULL when the first close kept is 0.  The drawdown's
     running peak starts at the first wealth value, not at 1.
     """
     rows = wealth_and_peak(with_min_rows(statistic_rows(bars), min_returns))
     stats = rows.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
-        (F.max_by("close", "trade_date") / F.min_by("close", "trade_date")
+        (ratio(F.max_by("close", "trade_date"), F.min_by("close", "trade_date"))
          - F.lit(1.0)).alias("total_return"),
         (F.stddev_samp("r") * F.sqrt(F.lit(float(annual_days)))).alias("annual_volatility"),
-        F.min(F.col("wealth") / F.col("peak") - F.lit(1.0)).alias("max_drawdown"))
+        F.min(ratio(F.col("wealth"), F.col("peak")) - F.lit(1.0)).alias("max_drawdown"))
     annual = annualise(F.col("total_return"), F.col("n"), annual_days)
     return (stats.withColumn("annual_return", annual)
             .withColumn("sharpe_ratio", ratio(F.col("annual_return"), F.col("annual_volatility")))
@@ -53,7 +54,7 @@ def risk_profile(bars: DataFrame, annual_days: int = ANNUAL_DAYS) -> DataFrame:
         (F.product(F.lit(1.0) + F.col("r")) - F.lit(1.0)).alias("cumulative_return"),
         (F.avg("r") * F.lit(float(annual_days))).alias("annual_mean_return"),
         (F.stddev_samp("r") * F.sqrt(F.lit(float(annual_days)))).alias("annual_volatility"),
-        F.min(F.col("wealth") / F.col("peak") - F.lit(1.0)).alias("max_drawdown"))
+        F.min(ratio(F.col("wealth"), F.col("peak")) - F.lit(1.0)).alias("max_drawdown"))
     return stats.select(
         "symbol", "cumulative_return", "annual_mean_return", "annual_volatility",
         ratio(F.col("annual_mean_return"), F.col("annual_volatility")).alias("sharpe_ratio"),

@@ -243,7 +243,7 @@ def pooled_samples(bars: DataFrame, model_runs: DataFrame, kind: str = "lstm_poo
     scaled = minmax_scale(bars).select("symbol", "trade_date", "idx", "scaled")
     key = ["model_id", "symbol_id"]
     parts = []
-    for lb in lookbacks:
+    for lb in lookbacks or [1]:  # without models, an empty table
         per = scaled.join(models.where(F.col("lookback") == lb), "symbol")
         s = trimmed_samples(per, lb, "scaled", key)
         split = F.when(F.col("test_start").isNotNull()

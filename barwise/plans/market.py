@@ -28,10 +28,10 @@ def current_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_daily_bars(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Merge the delivered bars into the stored current bar table and return it."""
-    from barwise.streaming.merge import merge_bars
+    from barwise.streaming.merge import merge_bars, stored_rows
     path = table_path or job_path(spark, "current_bars", folder)
     merge_bars(spark, Tables(spark, folder).daily_bars, path)
-    return spark.read.parquet(path).select(*B.BAR_COLS, "ingested_at")
+    return stored_rows(spark, path).select(*B.BAR_COLS, "ingested_at")
 
 
 def bars_as_of(spark: SparkSession, folder: str,
@@ -56,7 +56,7 @@ def price_history(spark: SparkSession, folder: str, symbols: list[str] | None =
     version is chosen (both are key columns, so that is equivalent) and reach the
     Parquet scan as pushed filters.
     """
-    syms = symbols or HOT_FUNDS
+    syms = HOT_FUNDS if symbols is None else symbols
     raw = Tables(spark, folder).daily_bars.where(
         F.col("symbol").isin(syms) & (F.col("trade_date") >= F.lit(start).cast("date"))
         & (F.col("trade_date") < F.lit(end).cast("date")))
@@ -123,7 +123,7 @@ def write_splits(spark: SparkSession, folder: str, out_path: str | None = None)
     """Chronological 80/20 split of every symbol's bars, written per split and symbol.
 
     The output is CSV with a header and no row index, partitioned by split and
-    symbol; dynamic partition overwrite replaces only the symbols written now.
+    symbol, and replaces what an earlier run wrote.
     """
     out = out_path or job_path(spark, "splits", folder)
     rows = S.split_rows(current_bars(spark, folder)).select(*B.BAR_COLS, "split")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.models import linear as LIN
 from barwise.operators import bars as B
-from barwise.session import job_path
+from barwise.session import fresh_work_path, job_path
 from barwise.sources.sinks import read_back, replace_table
 from barwise.sources.tables import Tables
 
@@ -71,38 +71,50 @@ def direction_report(spark: SparkSession, folder: str) -> DataFrame:
     return classification_report(calls)
 
 
-def lstm_weights(spark: SparkSession, folder: str, max_epochs: int | None = None) -> DataFrame:
-    from barwise.models import lstm_jobs as LJ
+def _weights_path(spark: SparkSession, folder: str) -> str:
+    """Where the weights trained on the present models and bars are kept."""
+    from pyspark.sql import functions as F
 
-    bars, runs = _inputs(spark, folder)
-    return LJ.lstm_fit(bars, runs, max_epochs or LJ.DEFAULT_MAX_EPOCHS)
+    t = Tables(spark, folder)
+    models = t.model_runs.where(F.col("kind") == "lstm")
+    bars = t.daily_bars.join(models.select("symbol").distinct(), "symbol", "left_semi")
+    seen = [df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()[0] for df in (models, bars)]
+    return job_path(spark, "lstm_weights", f"{folder.rstrip('/')}?{seen}")
 
 
 def lstm_fit(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Train every per-symbol network and save its weights as a table."""
-    out = out_path or job_path(spark, "lstm_weights", folder)
-    replace_table(lstm_weights(spark, folder), out)
+    from barwise.models import lstm_jobs as LJ
+
+    out = out_path or _weights_path(spark, folder)
+    replace_table(LJ.lstm_fit(*_inputs(spark, folder)), out)
     return read_back(spark, out)
 
 
 def lstm_predict(spark: SparkSession, folder: str, weights_path: str | None = None) -> DataFrame:
-    """Score the test windows with the saved weights (training them first if none are saved)."""
+    """Score the test windows with saved weights.
+
+    Without a path, those trained on the present models and bars are used, and trained
+    first if there are none.
+    """
     from barwise.models import lstm_jobs as LJ
     from barwise.streaming.merge import table_exists
 
-    path = weights_path or job_path(spark, "lstm_weights", folder)
-    if not table_exists(spark, path):
-        replace_table(lstm_weights(spark, folder), path)
+    path = weights_path or _weights_path(spark, folder)
+    weights = (read_back(spark, path) if table_exists(spark, f"{path}/_SUCCESS")
+               else lstm_fit(spark, folder, path))
     bars, runs = _inputs(spark, folder)
-    return LJ.lstm_predict(bars, runs, read_back(spark, path)).select(
+    return LJ.lstm_predict(bars, runs, weights).select(
         "model_id", "symbol", "trade_date", "predicted", "actual")
 
 
 def _validated(spark: SparkSession, folder: str) -> DataFrame:
     from barwise.models import lstm_jobs as LJ
 
-    bars, runs = _inputs(spark, folder)
-    return LJ.lstm_validated(bars, runs)
+    # Stored once: the losses, forecasts and calls below all read the same training.
+    out = fresh_work_path(spark, "lstm_validated")
+    replace_table(LJ.lstm_validated(*_inputs(spark, folder)), out)
+    return read_back(spark, out)
 
 
 def lstm_fit_validated(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ lines is quarantined entirely.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ def ingest_lines(lines: DataFrame, folder: str = "prices") -> Ingested:
     """Parse raw export lines into bars, quarantined lines and rejected files."""
     prefix = folder.rstrip("/") + "/"
     in_folder = (F.col("path").startswith(prefix)
-                 & ~F.substring_index(F.col("path"), prefix, -1).contains("/")
+                 & ~F.substr("path", F.lit(len(prefix) + 1)).contains("/")
                  & F.col("path").endswith(".csv"))
     # Rows equal in path and line_no are identical copies: a hash distinct
     # collapses them map-side.
@@ -123,8 +124,9 @@ def read_export(spark: SparkSession, root: str, folder: str = "prices") -> Inges
     base = f"{root.rstrip('/')}/{folder.strip('/')}"
     raw = (spark.read.option("recursiveFileLookup", "true")
            .text(base, wholetext=True).select(F.col("_metadata.file_path").alias("full"), "value"))
-    marker = "/" + folder.strip("/") + "/"
-    rel = F.concat(F.lit(folder.strip("/") + "/"), F.substring_index(F.col("full"), marker, -1))
+    inside = re.sub("^[a-z0-9]+:/*", "/", base) + "/"
+    below = F.substr("full", F.locate(inside, F.col("full")) + len(inside))
+    rel = F.concat(F.lit(folder.strip("/") + "/"), below)
     lines = raw.select(rel.alias("path"), F.posexplode(F.split(F.col("value"), "\n")))
     return ingest_lines(lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"),
                                      F.col("col").alias("text")), folder)

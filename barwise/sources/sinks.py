@@ -10,10 +10,9 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
                   fmt: str = "parquet", header: bool = True) -> None:
     """Write ``df`` to ``path``, replacing what an earlier run wrote there.
 
-    With ``partition_by`` and the session's dynamic partition overwrite, only
-    the partitions present in ``df`` are replaced.
+    All partitions are replaced, those that ``df`` no longer has included.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":

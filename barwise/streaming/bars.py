@@ -49,7 +49,7 @@ def keep_risk_current(spark: SparkSession, feed: DataFrame, bars_path: str, summ
     Each batch is merged into the current bar table; then the summary rows of
     the symbols the batch touched are recomputed from their full stored history
     and replace the old rows (a symbol that falls below the minimum history
-    disappears).  Untouched symbols are not read.
+    disappears).
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -104,7 +104,7 @@ def test_lstm_jobs_run_per_model(spark):
     bars = B.current_bars(bars_frame(spark, {"SIN": v}))
     runs = _model_runs(spark, [_run(7, "lstm", "SIN", 20, hidden=4, layers=2, dropout=0.0,
                                     epochs=3, lr=0.01)])
-    weights = LJ.lstm_fit(bars, runs, max_epochs=2)
+    weights = LJ.lstm_fit(bars, runs)
     assert {r.name for r in weights.collect()} >= {"wx0", "wh1", "wy"}
     pred = LJ.lstm_predict(bars, runs, weights).collect()
     n_samples = 140 - 20 - 1
