@@ -81,8 +81,8 @@ def licence_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """(id, licence, dice, passage): each passage with the licence whose wording it matches
     best, if its Dice coefficient is at least ``least``.
 
-    Ties go to the template listed first.  A paragraph is reported apart from its lines if
-    it matches as a whole.  Null and empty texts have no passages; repeated rows are
+    Ties go to the template listed first.  A paragraph is reported in place of its lines if
+    it matches better than any of them.  Null and empty texts have no passages; repeated rows are
     reported each time.
     """
     ready(docs.sparkSession)
@@ -92,19 +92,29 @@ def licence_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     wordings = F.array(*(F.struct(F.lit(-place).alias("place"), F.lit(licence).alias("licence"),
                                   F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(len(pairs)).alias("size"))
                          for place, licence, pairs in known))
-    text = F.regexp_replace(F.col(text_col), r"\r\n?", "\n")
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.contains(F.trim(p), F.lit("\n")))
-    passages = docs.select(F.col(id_col).alias("id"), F.explode(F.concat(
-        F.split(text, "\n"), paragraphs)).alias("passage"))
-
     def best(found: Column, n: Column) -> Column:
         fitting = F.filter(wordings, lambda w: (w["size"] >= n * nearest) & (w["size"] * nearest <= n))
         return F.array_max(F.transform(fitting, lambda w: F.struct(
             (2 * F.size(F.array_intersect(found, w["pairs"])) / (n + w["size"])).alias("dice"),
             w["place"].alias("place"), w["licence"].alias("licence"))))
 
-    pairs = bigrams(normal_words(F.col("passage")))
-    match = bound_to(pairs, lambda found: bound_to(F.size(found), lambda n: F.when(
-        n.between(low * nearest, high / nearest), best(found, n))))
-    return (passages.withColumn("best", match).filter(F.col("best.dice") >= least)
-            .select("id", F.col("best.licence").alias("licence"), F.col("best.dice").alias("dice"), "passage"))
+    def match(passage: Column) -> Column:
+        """The best licence of a passage with its Dice coefficient, or nulls."""
+        licence = bound_to(bigrams(normal_words(passage)), lambda found: bound_to(
+            F.size(found), lambda n: F.when(n.between(low * nearest, high / nearest), best(found, n))))
+        return bound_to(licence, lambda m: F.struct(
+            m["dice"].alias("dice"), m["licence"].alias("licence"), passage.alias("passage")))
+
+    def matches(paragraph: Column) -> Column:
+        """The matching lines of a paragraph, or the paragraph if it matches better."""
+        lines = F.filter(F.transform(F.split(paragraph, "\n"), match), lambda m: m["dice"] >= least)
+        whole = F.when(F.contains(paragraph, F.lit("\n")), match(paragraph))
+        return bound_to(lines, lambda by_line: bound_to(whole, lambda one: F.when(
+            (one["dice"] >= least) & (one["dice"] > F.coalesce(
+                F.array_max(F.transform(by_line, lambda m: m["dice"])), F.lit(0.0))),
+            F.array(one)).otherwise(by_line)))
+
+    text = F.regexp_replace(F.col(text_col), r"\r\n?", "\n")
+    paragraphs = docs.select(F.col(id_col).alias("id"), F.explode(F.split(text, r"\n\s*\n")).alias("paragraph"))
+    return paragraphs.select("id", F.explode(matches(F.col("paragraph"))).alias("found")).select(
+        "id", "found.licence", "found.dice", "found.passage")
