@@ -22,7 +22,7 @@ from barwise.llm.common import ready
 
 POSITIVES = 2_000      # confirmed toxic texts a fit reads at most (about; chosen by hash)
 UNLABELLED = 6_000     # unlabelled texts a fit reads at most (about)
-FEATURES = 1_024       # words and word beginnings a model knows at most
+FEATURES = 512         # words and word beginnings a model knows at most
 CLASSIFIERS = 5        # each fitted to its own resampled texts; scores are their mean
 STEPS, RATE, DECAY = 300, 0.05, 1e-4
 BEGINNINGS = (3, 4, 5)  # letters of a word's beginning that count as a feature
@@ -57,26 +57,30 @@ class ToxicityModel:
         return float(np.mean(1 / (1 + np.exp(-np.clip(margins, -30, 30)))))
 
 
-def telling_features(positive: list[set[str]], unlabelled: list[set[str]],
+def telling_features(positive: list[str | None], unlabelled: list[str | None],
                      prior: float) -> dict[str, int]:
     """Features more frequent among positives than chance explains, the strongest first.
 
     The share of a feature among clean texts is that among the unlabelled ones less
     what the positives in them account for.  The evidence is the log-likelihood ratio
     of the count among positives, and must exceed the logarithm of the number of
-    features tried.
+    features tried.  Only counts are kept, not the features of each text.
     """
-    in_positive = Counter(f for found in positive for f in found)
-    candidates = {f for f, n in in_positive.items() if n >= 2}
-    in_unlabelled = Counter(f for found in unlabelled for f in candidates & found)
+    in_positive: Counter = Counter()
+    for text in positive:
+        in_positive.update(text_features(text))
+    tried = len(in_positive)
+    in_positive = Counter({f: n for f, n in in_positive.items() if n >= 2})
+    in_unlabelled: Counter = Counter()
+    for text in unlabelled:
+        in_unlabelled.update(f for f in text_features(text) if f in in_positive)
     evidence = {}
-    for f in candidates:
-        n = in_positive[f]
+    for f, n in in_positive.items():
         clean = (in_unlabelled[f] / len(unlabelled) - prior * n / len(positive)) / (1 - prior)
         expected = len(positive) * max(clean, 0.5 / len(unlabelled))
         if n > 2 * expected:
             evidence[f] = n * np.log(n / expected) - (n - expected)
-    least = np.log(len(in_positive) + 1)
+    least = np.log(tried + 1)
     best = sorted((f for f in evidence if evidence[f] > least), key=lambda f: (-evidence[f], f))
     return {f: i for i, f in enumerate(best[:FEATURES])}
 
@@ -121,19 +125,18 @@ def fit_model(positive: list[str | None], unlabelled: list[str | None], prior: f
     """Fit the classifiers.  Without positives or unlabelled texts, all scores are the prior."""
     prior = min(max(prior, 1e-4), 0.9)
     level = np.log(prior / (1 - prior))
-    toxic, other = [text_features(t) for t in positive], [text_features(t) for t in unlabelled]
-    columns = telling_features(toxic, other, prior) if toxic and other else {}
+    columns = telling_features(positive, unlabelled, prior) if positive and unlabelled else {}
     if not columns:
         return ToxicityModel({}, np.zeros((1, 0)), np.array([level]))
-    x = np.zeros((len(toxic) + len(other), len(columns)), np.float32)
-    for i, found in enumerate(toxic + other):
-        x[i, [columns[f] for f in found if f in columns]] = 1
+    x = np.zeros((len(positive) + len(unlabelled), len(columns)), np.float32)
+    for i, text in enumerate(positive + unlabelled):
+        x[i, [columns[f] for f in text_features(text) if f in columns]] = 1
     rng = np.random.default_rng(seed)
     fits = []
     for _ in range(CLASSIFIERS):
-        rows = np.concatenate((rng.integers(0, len(toxic), len(toxic)),
-                               len(toxic) + rng.integers(0, len(other), len(other))))
-        fits.append(fit_classifier(x[rows], rows < len(toxic), prior))
+        rows = np.concatenate((rng.integers(0, len(positive), len(positive)),
+                               len(positive) + rng.integers(0, len(unlabelled), len(unlabelled))))
+        fits.append(fit_classifier(x[rows], rows < len(positive), prior))
     return ToxicityModel(columns, np.stack([w for w, _ in fits]), np.array([b for _, b in fits]))
 
 
