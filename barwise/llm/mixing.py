@@ -126,8 +126,10 @@ def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
               .withColumn("slots", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / block))
               .filter("slots > 0"))
     chunk = F.lit(SLOTS_PER_TASK_ROW)
+    # A stated number of partitions stays: few rows here become very many below.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = (quotas.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / chunk))))
-             .repartition("source_no", "chunk")
+             .repartition(tasks, "source_no", "chunk")
              .withColumn("slot", F.explode(F.sequence(
                  F.col("chunk") * chunk, F.least(F.col("slots"), (F.col("chunk") + 1) * chunk) - 1)))
              .withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
@@ -145,7 +147,7 @@ def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
     begin = F.greatest(F.col("start"), F.col("block") * block)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block + F.col("room"))
     taken = F.col("room").isNotNull() & (end > begin)
-    return pieces.join(slots, ["source_no", "block"], "left").select(
+    return pieces.join(slots.hint("merge"), ["source_no", "block"], "left").select(
         "row", F.struct("source_no", "lot", "nth").alias("row_key"), "size", "source_size", "target",
         F.when(taken, begin - F.col("start")).alias("first"), F.when(taken, end - begin).alias("words"),
         F.when(taken, F.col("pass")).alias("pass"), F.when(taken, F.col("shard")).alias("shard"),
