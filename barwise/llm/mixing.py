@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.llm.common import ready
+from barwise.llm.common import bound_to, ready
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# A word with the white space after it, and before it at the start of the text.
+SPACED_WORD = r"(\A[\x20\x09-\x0D]*[^\x20\x09-\x0D]+[\x20\x09-\x0D]*|[^\x20\x09-\x0D]+[\x20\x09-\x0D]*)"
 WEIGHTS = (1, 2, 3)     # of the sources in order, repeating
 MOST = 3                # times a source's own size that it gives at most
 BLOCK_WORDS = 64        # short, so that small sources meet their targets too
@@ -81,7 +83,8 @@ def permuted(index: Column, count: Column, *keys: Column) -> Column:
 
 def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
                 weights: tuple[int, ...] = WEIGHTS, most: int = MOST,
-                block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 1) -> DataFrame:
+                block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 1,
+                text_col: str | None = None) -> DataFrame:
     """The runs of words that the mix takes from each row of ``docs``.
 
     Returns ``row`` (a struct of all columns of docs), ``row_key`` (tells repeated rows
@@ -90,10 +93,16 @@ def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
     nothing is taken appears once with null in these.  Null sources are one source;
     rows of size 0 or null are never taken.  The result depends on the rows and
     ``seed`` alone.
+
+    With ``text_col``, whose words ``size_col`` counts, the result also has ``text``: the
+    words of the run, white space between them kept.  ``row`` is then without the text,
+    so that no more of it is moved than the run takes.
     """
     ready(docs.sparkSession)
     lot = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(LOTS)).cast("int")
-    rows = (docs.select(F.struct("*").alias("row"), source_name(F.col(source_col)).alias("source"),
+    text = F.lit(None).cast("string") if text_col is None else F.col(text_col)
+    rows = (docs.select(F.struct(*(c for c in docs.columns if c != text_col)).alias("row"),
+                        text.alias("text"), source_name(F.col(source_col)).alias("source"),
                         F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("size"),
                         F.col(key_col).alias("key")).withColumn("lot", lot))
     # Sums per lot first: a source may hold most rows, but never its lots.
@@ -112,9 +121,34 @@ def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
               .join(plan, ["source", "lot"])
               .withColumn("start", F.col("lot_start") + F.col("before")))
     block = F.lit(block_words)
-    last = F.floor((F.col("start") + F.col("size") - 1) / block)
-    pieces = placed.withColumn("block", F.explode_outer(F.when(
-        F.col("size") > 0, F.sequence(F.floor(F.col("start") / block), last))))
+    blocks = F.sequence(F.floor(F.col("start") / block),
+                        F.floor((F.col("start") + F.col("size") - 1) / block))
+
+    def in_block(number: Column) -> tuple[Column, Column]:
+        """First word of the row in a block, and the one after its last."""
+        return (F.greatest(F.col("start"), number * block),
+                F.least(F.col("start") + F.col("size"), (number + 1) * block))
+
+    def part(words: Column, number: Column) -> Column:
+        begin, end = in_block(number)
+        return joined(words, begin - F.col("start"), end - begin)
+
+    def joined(words: Column, begin: Column, count: Column) -> Column:
+        return F.array_join(F.slice(words, (begin + 1).cast("int"), count.cast("int")), "")
+
+    def spaced(value: Column) -> Column:
+        return F.regexp_extract_all(value, F.lit(SPACED_WORD), F.lit(1))
+
+    if text_col is None:
+        parts = F.transform(blocks, lambda b: F.struct(b.alias("block"), F.col("text").alias("text")))
+    else:
+        parts = F.when(F.size(blocks) == 1, F.array(F.struct(
+            blocks[0].alias("block"), F.col("text").alias("text")))).otherwise(
+            bound_to(spaced(F.col("text")), lambda words: F.transform(
+                blocks, lambda b: F.struct(b.alias("block"), part(words, b).alias("text")))))
+    pieces = (placed.withColumn("part", F.explode_outer(F.when(F.col("size") > 0, parts)))
+              .select("row", "source_no", "lot", "nth", "size", "source_size", "target", "start",
+                      "part.block", "part.text"))
 
     # Whole passes give every word once; the rest of the target fills further slots.
     count = F.ceil(F.col("source_size") / block)
@@ -144,14 +178,16 @@ def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
                      F.pmod(F.xxhash64(F.lit(seed + 2), "source_no", "slot"), F.lit(shards))
                      .cast("int").alias("shard"),
                      F.xxhash64(F.lit(seed + 3), "source_no", "slot").alias("place")))
-    begin = F.greatest(F.col("start"), F.col("block") * block)
-    end = F.least(F.col("start") + F.col("size"), F.col("block") * block + F.col("room"))
+    begin, whole_end = in_block(F.col("block"))
+    end = F.least(whole_end, F.col("block") * block + F.col("room"))
     taken = F.col("room").isNotNull() & (end > begin)
+    text = [] if text_col is None else [F.when(taken, F.when(end == whole_end, F.col("text")).otherwise(
+        joined(spaced(F.col("text")), F.lit(0), end - begin))).alias("text")]
     return pieces.join(slots.hint("merge"), ["source_no", "block"], "left").select(
         "row", F.struct("source_no", "lot", "nth").alias("row_key"), "size", "source_size", "target",
         F.when(taken, begin - F.col("start")).alias("first"), F.when(taken, end - begin).alias("words"),
         F.when(taken, F.col("pass")).alias("pass"), F.when(taken, F.col("shard")).alias("shard"),
-        F.when(taken, F.col("place")).alias("place"))
+        F.when(taken, F.col("place")).alias("place"), *text)
 
 
 def mixed_texts(docs: DataFrame, text_col: str = "text", source_col: str = "source",
@@ -162,14 +198,11 @@ def mixed_texts(docs: DataFrame, text_col: str = "text", source_col: str = "sour
     columns are those of the document the run comes from, so a document passed twice
     appears twice.
     """
-    sized = docs.select(F.struct("*").alias("doc"), word_count(F.col(text_col)).alias("size"),
+    others = [c for c in docs.columns if c != text_col]
+    sized = docs.select(F.struct(*others).alias("doc"), F.col(text_col).alias("text"),
+                        word_count(F.col(text_col)).alias("size"),
                         F.col(source_col).alias("source"), F.col(key_col).alias("key"))
-    taken = mix_sources(sized, "size", "source", "key", block_words=block_words, **options).filter(
-        "words is not null")
-    whole = F.col("words") == F.col("size")
-    words = F.regexp_extract_all(F.col("row.doc")[text_col],
-                                 F.lit(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]*)"), F.lit(1))
-    cut = F.array_join(F.slice(words, (F.col("first") + 1).cast("int"), F.col("words").cast("int")), "")
-    text = F.when(whole, F.col("row.doc")[text_col]).otherwise(cut)
-    return taken.select(*(text.alias(c) if c == text_col else F.col("row.doc")[c].alias(c)
+    taken = mix_sources(sized, "size", "source", "key", block_words=block_words, text_col="text",
+                        **options).filter("words is not null")
+    return taken.select(*(F.col("text").alias(c) if c == text_col else F.col("row.doc")[c].alias(c)
                           for c in docs.columns))

@@ -5,11 +5,16 @@
    with k known from the band.  Cutting the hash range into more than k parts leaves
    at least one part in which both sets agree, so each set emits one signature per
    part and linked sets share one.  No link can be missed.
-3. Sets that share a signature meet in the tile of the smallest of them.  A tile with
-   many members is cut into blocks that meet pair by pair, so no task holds them all.
-4. In a tile, a 1,024-bit parity bitmap per set gives an upper bound of the overlap
+3. Sets that share a signature meet in the tile of the smallest of them.  Close copies
+   share signatures with many sets and so are in many tiles.  A first pass therefore
+   compares each set in one tile only, cut into blocks that all hold the tile's smallest
+   set: this connects most copies at a cost in proportion to their number.
+4. A second pass visits the tiles whose members are not all connected by then.  Blocks
+   of a tile meet pair by pair, so no task holds it whole; two blocks of its largest
+   connected group never need to.
+5. In a tile, a 1,024-bit parity bitmap per set gives an upper bound of the overlap
    from one bit count; pairs that pass get an exact intersection of sorted arrays.
-   Pairs that are already connected are skipped, so close copies cost few checks.
+   Pairs that are already connected are skipped.
 
 Texts without words, null texts and null ids link with nothing.
 """
@@ -29,8 +34,8 @@ from barwise.llm.shingles import mix, set_hash, shingle_set
 
 BAND_GROWTH = 1.4     # upper end of a size band over its lower end
 BITMAP_BITS = 1024
-BLOCK_ROOT = 64       # a tile of m members has about sqrt(m / BLOCK_ROOT) blocks,
-BLOCK_MOST = 2048     # and a block this many members at most
+BLOCK_ROOT = 64       # m members not yet connected make about sqrt(m / BLOCK_ROOT) blocks,
+BLOCK_MOST = 1024     # and a block has about this many members at most
 
 
 def size_bands(largest: int) -> np.ndarray:
@@ -131,11 +136,12 @@ def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def linked_in_tile(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray],
-                   percent: int) -> list[tuple[int, int]]:
-    """Links that connect what is similar in a tile, each to the smallest id so far.
+def linked_in_tile(ids: np.ndarray, blocks: np.ndarray, known: np.ndarray,
+                   sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect what is similar in a tile.
 
-    With two blocks, only pairs across them are compared.
+    With two blocks, only pairs across them are compared.  Rows with equal ``known``
+    are connected already.
     """
     sizes = np.array([len(s) for s in sets])
     order = np.lexsort((ids, sizes))
@@ -143,7 +149,7 @@ def linked_in_tile(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray],
     sets = [sets[i] for i in order]
     bitmaps = np.stack([parity_bitmap(s) for s in sets])
     across = blocks.min() != blocks.max()
-    group = np.arange(len(ids))
+    group = np.unique(known[order], return_inverse=True)[1]
     links = []
     for i in range(len(ids) - 1):
         end = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
@@ -172,14 +178,6 @@ def similar_links(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str,
     pair of at least ``percent`` similarity.  ``sets`` is the result of ``shingled``."""
     meets = stored(_shared_signatures(docs, text_col, width, percent), "tiles")
     members = meets.unionByName(meets.select("center", F.col("center").alias("set_id")).distinct())
-    sizes = meets.groupBy("center").agg((F.count("*") + 1).alias("m")).select(
-        "center", F.greatest(F.ceil(F.sqrt(F.col("m") / BLOCK_ROOT)),
-                             F.ceil(F.col("m") / BLOCK_MOST)).cast("int").alias("n"))
-    own = F.pmod(F.xxhash64("set_id", "center"), F.col("n")).cast("int")
-    tiles = (members.join(sizes, "center").withColumn("block", own)
-             .withColumn("other", F.explode(F.expr("sequence(0, n - 1)")))
-             .select("center", "set_id", "block", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high")))
     chosen = (sets.filter("set_id is not null and id is not null").groupBy("set_id")
               .agg(F.min("id").alias("id"))
               .join(members.select("set_id").distinct(), "set_id", "left_semi"))
@@ -196,8 +194,57 @@ def similar_links(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str,
                 .mapInPandas(hashes, "set_id long, hashes binary"))
     contents = stored(contents.join(chosen, "set_id").dropDuplicates(["set_id"]), "sets")
 
+    links = stored(_compared(_lowest_tiles(meets), contents, percent), "first-links")
+    groups = connected_components(links).select(F.col("node").alias("a"), F.col("component").alias("b"))
+    known = contents.select("set_id", "id").join(groups, F.col("id") == F.col("a"), "left").select(
+        "set_id", F.coalesce("b", "id").alias("known"))
+    return groups.unionByName(_compared(_open_tiles(members, known), contents, percent))
+
+
+def _lowest_tiles(meets: DataFrame) -> DataFrame:
+    """Every set in the lowest of its tiles, in blocks that each hold the tile's center."""
+    lowest = meets.groupBy("set_id").agg(F.min("center").alias("center"))
+    blocks = lowest.groupBy("center").agg(F.ceil(F.count("*") / BLOCK_MOST).cast("int").alias("n"))
+    others = lowest.join(blocks, "center").select(
+        "center", "set_id", F.pmod(F.xxhash64("set_id"), F.col("n")).cast("int").alias("low"))
+    centers = blocks.select("center", F.col("center").alias("set_id"),
+                            F.explode(F.expr("sequence(0, n - 1)")).alias("low"))
+    return others.unionByName(centers).select("center", "set_id", F.col("low").alias("block"), "low",
+                                              F.col("low").alias("high"), F.col("set_id").alias("known"))
+
+
+def _open_tiles(members: DataFrame, known: DataFrame) -> DataFrame:
+    """The tiles whose members are not all connected, cut into pairs of blocks.
+
+    The largest connected group of a tile fills the last blocks, which meet all others
+    but not each other.  A tile with few other members stays in one block.
+    """
+    placed = members.join(known, "set_id")
+    main = F.max(F.struct("m", "known"))
+    shares = (placed.groupBy("center", "known").agg(F.count("*").alias("m"))
+              .groupBy("center").agg(main.alias("main"), F.sum("m").alias("m"))
+              .withColumn("rest", F.col("m") - F.col("main.m")).filter("rest > 0"))
+    first = F.greatest(F.ceil(F.sqrt(F.col("rest") / BLOCK_ROOT)), F.ceil(F.col("rest") / BLOCK_MOST))
+    last = F.when((F.col("first") == 1) & (F.col("m") <= BLOCK_MOST), 0).otherwise(
+        F.ceil(F.col("main.m") / BLOCK_MOST))
+    blocks = shares.withColumn("first", first.cast("int")).select(
+        "center", F.col("main.known").alias("main"), "first", last.cast("int").alias("last"))
+    in_main = (F.col("known") == F.col("main")) & (F.col("last") > 0)
+    spread = F.xxhash64("set_id", "center")
+    block = F.when(in_main, F.col("first") + F.pmod(spread, F.greatest("last", F.lit(1)))).otherwise(
+        F.pmod(spread, F.col("first"))).cast("int")
+    partners = F.when(in_main, F.col("first")).otherwise(F.col("first") + F.col("last"))
+    return (placed.join(blocks, "center").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+            .select("center", "set_id", "block", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high"), "known"))
+
+
+def _compared(tiles: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) found in every (center, low, high) of ``tiles``."""
+
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        links = linked_in_tile(tile["id"].to_numpy(), tile["block"].to_numpy(),
+        links = linked_in_tile(tile["id"].to_numpy(), tile["block"].to_numpy(), tile["known"].to_numpy(),
                                [np.frombuffer(h, np.uint64) for h in tile["hashes"]], percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from barwise.llm import near_duplicates
 from barwise.llm.fingerprints import (containment, distinct_shingles, merged_sketch, resemblance,
                                       shingle_sketch, with_next_text)
 from barwise.llm.language import identify_language, learn_languages
 from barwise.llm.licences import licence_passages
-from barwise.llm.mixing import mix_sources, mixed_texts, permuted, word_count
+from barwise.llm.mixing import WORD_PATTERN, mix_sources, mixed_texts, permuted, word_count
 from barwise.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from barwise.llm.shards import balanced_shards
 from barwise.llm.toxicity import fit_model, learn_toxicity, score_toxicity
@@ -69,6 +71,13 @@ def test_near_duplicates_equal_brute_force(docs, width, percent):
     assert len(set(group.values())) < len(group)
 
 
+def test_tiles_in_many_blocks_lose_no_link(docs, monkeypatch):
+    whole = {(r.id, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    monkeypatch.setattr(near_duplicates, "BLOCK_MOST", 2)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROOT", 1)
+    assert {(r.id, r.component_id) for r in near_duplicate_groups(docs).collect()} == whole
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     kept = [r.doc_id for r in without_near_duplicates(docs).collect()]
     groups = near_duplicate_groups(docs).collect()
@@ -118,6 +127,12 @@ def test_mixed_texts_cut_documents_without_changing_words(docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     for row in mixed_texts(docs, block_words=16).collect():
         assert row.text.strip() in texts[row.doc_id]
+    # A single source of weight 1 is passed exactly once, so every word comes back.
+    alone = docs.withColumn("source", F.lit("s"))
+    taken = mixed_texts(alone, block_words=16).groupBy("doc_id").agg(
+        F.sum(word_count(F.col("text"))).alias("n")).collect()
+    assert {r.doc_id: r.n for r in taken} == {
+        i: n for i, t in texts.items() if (n := len(re.findall(WORD_PATTERN, t or "")))}
 
 
 def test_fingerprints(docs):
