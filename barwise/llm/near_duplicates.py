@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.common import ready, stored
@@ -34,8 +34,8 @@ from barwise.llm.shingles import mix, set_hash, shingle_set
 
 BAND_GROWTH = 1.4     # upper end of a size band over its lower end
 BITMAP_BITS = 1024
-BLOCK_ROOT = 64       # m members not yet connected make about sqrt(m / BLOCK_ROOT) blocks,
-BLOCK_MOST = 1024     # and a block has about this many members at most
+BLOCK_SETS = 2048     # sets in a block of a tile at most (about, as for the next),
+BLOCK_SHINGLES = 1 << 21  # and their shingles together, which bounds a task's memory
 
 
 def size_bands(largest: int) -> np.ndarray:
@@ -187,24 +187,32 @@ def similar_links(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str,
             found = [shingle_set(text, width) for text in batch["text"]]
             found = [s for s in found if len(s)]
             yield pd.DataFrame({"set_id": np.array([set_hash(s) for s in found], np.int64),
+                                "size": np.array([len(s) for s in found], np.int64),
                                 "hashes": [s.tobytes() for s in found]})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     contents = (texts.join(chosen.select("id"), "id", "left_semi").select("text")
-                .mapInPandas(hashes, "set_id long, hashes binary"))
+                .mapInPandas(hashes, "set_id long, size long, hashes binary"))
     contents = stored(contents.join(chosen, "set_id").dropDuplicates(["set_id"]), "sets")
 
-    links = stored(_compared(_lowest_tiles(meets), contents, percent), "first-links")
+    links = stored(_compared(_lowest_tiles(meets, contents.select("set_id", "size")), contents, percent), "first-links")
     groups = connected_components(links).select(F.col("node").alias("a"), F.col("component").alias("b"))
-    known = contents.select("set_id", "id").join(groups, F.col("id") == F.col("a"), "left").select(
-        "set_id", F.coalesce("b", "id").alias("known"))
+    known = contents.select("set_id", "id", "size").join(groups, F.col("id") == F.col("a"), "left").select(
+        "set_id", "size", F.coalesce("b", "id").alias("known"))
     return groups.unionByName(_compared(_open_tiles(members, known), contents, percent))
 
 
-def _lowest_tiles(meets: DataFrame) -> DataFrame:
+def _block_limit() -> Column:
+    """Sets that fit in a block, given those of a tile (m) and their shingles (size)."""
+    return F.greatest(F.lit(1.0), F.least(F.lit(BLOCK_SETS), F.col("m") * BLOCK_SHINGLES / F.col("size")))
+
+
+def _lowest_tiles(meets: DataFrame, sizes: DataFrame) -> DataFrame:
     """Every set in the lowest of its tiles, in blocks that each hold the tile's center."""
     lowest = meets.groupBy("set_id").agg(F.min("center").alias("center"))
-    blocks = lowest.groupBy("center").agg(F.ceil(F.count("*") / BLOCK_MOST).cast("int").alias("n"))
+    blocks = (lowest.join(sizes, "set_id").groupBy("center")
+              .agg(F.count("*").alias("m"), F.sum("size").alias("size"))
+              .select("center", F.ceil(F.col("m") / _block_limit()).cast("int").alias("n")))
     others = lowest.join(blocks, "center").select(
         "center", "set_id", F.pmod(F.xxhash64("set_id"), F.col("n")).cast("int").alias("low"))
     centers = blocks.select("center", F.col("center").alias("set_id"),
@@ -217,18 +225,19 @@ def _open_tiles(members: DataFrame, known: DataFrame) -> DataFrame:
     """The tiles whose members are not all connected, cut into pairs of blocks.
 
     The largest connected group of a tile fills the last blocks, which meet all others
-    but not each other.  A tile with few other members stays in one block.
+    but not each other.  A tile that fits in one block stays whole.
     """
     placed = members.join(known, "set_id")
-    main = F.max(F.struct("m", "known"))
-    shares = (placed.groupBy("center", "known").agg(F.count("*").alias("m"))
-              .groupBy("center").agg(main.alias("main"), F.sum("m").alias("m"))
-              .withColumn("rest", F.col("m") - F.col("main.m")).filter("rest > 0"))
-    first = F.greatest(F.ceil(F.sqrt(F.col("rest") / BLOCK_ROOT)), F.ceil(F.col("rest") / BLOCK_MOST))
-    last = F.when((F.col("first") == 1) & (F.col("m") <= BLOCK_MOST), 0).otherwise(
-        F.ceil(F.col("main.m") / BLOCK_MOST))
-    blocks = shares.withColumn("first", first.cast("int")).select(
-        "center", F.col("main.known").alias("main"), "first", last.cast("int").alias("last"))
+    tiles = (placed.groupBy("center", "known").agg(F.count("*").alias("m"), F.sum("size").alias("size"))
+             .groupBy("center").agg(F.max(F.struct("m", "known")).alias("main"), F.sum("m").alias("m"),
+                                    F.sum("size").alias("size"))
+             .filter("m > main.m").withColumn("limit", _block_limit()))
+    whole = F.col("m") <= F.col("limit")
+    blocks = tiles.select(
+        "center", F.col("main.known").alias("main"),
+        F.when(whole, 1).otherwise(F.ceil((F.col("m") - F.col("main.m")) / F.col("limit")))
+        .cast("int").alias("first"),
+        F.when(whole, 0).otherwise(F.ceil(F.col("main.m") / F.col("limit"))).cast("int").alias("last"))
     in_main = (F.col("known") == F.col("main")) & (F.col("last") > 0)
     spread = F.xxhash64("set_id", "center")
     block = F.when(in_main, F.col("first") + F.pmod(spread, F.greatest("last", F.lit(1)))).otherwise(
@@ -248,7 +257,7 @@ def _compared(tiles: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
                                [np.frombuffer(h, np.uint64) for h in tile["hashes"]], percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return (tiles.join(contents, "set_id").groupBy("center", "low", "high")
+    return (tiles.join(contents.drop("size"), "set_id").groupBy("center", "low", "high")
             .applyInPandas(compare, "a long, b long"))
 
 

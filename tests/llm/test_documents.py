@@ -73,8 +73,7 @@ def test_near_duplicates_equal_brute_force(docs, width, percent):
 
 def test_tiles_in_many_blocks_lose_no_link(docs, monkeypatch):
     whole = {(r.id, r.component_id) for r in near_duplicate_groups(docs).collect()}
-    monkeypatch.setattr(near_duplicates, "BLOCK_MOST", 2)
-    monkeypatch.setattr(near_duplicates, "BLOCK_ROOT", 1)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 2)
     assert {(r.id, r.component_id) for r in near_duplicate_groups(docs).collect()} == whole
 
 
