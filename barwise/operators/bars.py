@@ -3,8 +3,7 @@
 The feed delivers a (symbol, trade_date) more than once: unchanged repeats and
 later corrections.  The *current* version of a key is the delivered row with
 the greatest ``ingested_at``; rows equal in key and ``ingested_at`` are copies.
-Keeping it is one hash aggregation: the partial aggregate runs before the
-shuffle, so repeats of a hot key collapse on the map side and never travel.
+Keeping it is one hash aggregation.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ def latest_version(df: DataFrame, key: list[str], version: str,
     """One row per key: the values of the row with the greatest ``version``.
 
     ``max_by`` keeps the winner's values as they are, nulls included, and every
-    buffer is fixed width, so this plans as a code-generated hash aggregate with
-    a map-side partial step.
+    buffer is fixed width, so this plans as a code-generated hash aggregate.  Unless
+    the input is partitioned by part of the key, repeats collapse before the shuffle.
     """
     aggs = [F.max_by(c, version).alias(c) for c in values]
     return (df.groupBy(*key)
@@ -34,8 +33,12 @@ def latest_version(df: DataFrame, key: list[str], version: str,
 
 
 def current_bars(daily_bars: DataFrame) -> DataFrame:
-    """Per (symbol, trade_date) the latest delivered bar, values as delivered."""
-    return latest_version(daily_bars, BAR_KEY, "ingested_at", PRICE_COLS)
+    """Per (symbol, trade_date) the latest delivered bar, values as delivered.
+
+    Bars are partitioned by symbol first, which the aggregation and every window
+    over a symbol's bars after it can use: the feed is shuffled once.
+    """
+    return latest_version(daily_bars.repartition("symbol"), BAR_KEY, "ingested_at", PRICE_COLS)
 
 
 def bars_as_of(daily_bars: DataFrame, as_of: str | Column) -> DataFrame:
