@@ -61,13 +61,16 @@ def annualise(total: Column, periods: Column, days: int) -> Column:
 
 
 def percent_text(x: Column) -> Column:
-    """A fraction as a percentage with two decimals, e.g. -0.2906 -> '-29.06%'."""
-    return F.when(x.isNotNull(), F.format_string("%.2f%%", x * F.lit(100.0)))
+    """A fraction as a percentage with two decimals, e.g. -0.2906 -> '-29.06%'.
+
+    Exact halves round to the even digit, here and in ``fixed_text``.
+    """
+    return F.when(x.isNotNull(), F.format_string("%.2f%%", F.bround(x * F.lit(100.0), 2)))
 
 
 def fixed_text(x: Column) -> Column:
     """A number with two decimals, e.g. -2.0637 -> '-2.06'."""
-    return F.when(x.isNotNull(), F.format_string("%.2f", x))
+    return F.when(x.isNotNull(), F.format_string("%.2f", F.bround(x, 2)))
 
 
 def iso_date_text(d: Column) -> Column:

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import (BACKTEST_ANNUAL_DAYS, annualise, by_key, change,
-                                       nonzero_span, ratio, running)
+from barwise.functions.columns import (BACKTEST_ANNUAL_DAYS, annualise, by_key, change, fixed_text,
+                                       nonzero_span, percent_text, ratio, running)
 from barwise.operators.bars import latest_version
+from barwise.operators.ranking import ranked
 
 MODEL_KEY = ["model_id", "symbol"]
 
@@ -94,6 +95,14 @@ def backtest_metrics(daily: DataFrame, key: list[str] | None = None,
         "sharpe_ratio", "max_drawdown", "win_rate")
 
 
+def formatted_metrics(metrics: DataFrame) -> DataFrame:
+    """The strategy figures as text: percentages and a plain Sharpe ratio, two decimals."""
+    shares = ["total_return", "annual_return", "market_return", "market_annual_return", "excess_return"]
+    return metrics.select(*MODEL_KEY, *[percent_text(F.col(c)).alias(c) for c in shares],
+                          fixed_text(F.col("sharpe_ratio")).alias("sharpe_ratio"),
+                          *[percent_text(F.col(c)).alias(c) for c in ["max_drawdown", "win_rate"]])
+
+
 def signal_points(daily: DataFrame) -> DataFrame:
     """Buy and sell days of the backtest with the actual close as price."""
     return daily.select(*MODEL_KEY, "trade_date",
@@ -193,9 +202,8 @@ def model_leaderboard(mse: DataFrame, metrics: DataFrame, model_runs: DataFrame)
     kinds = model_runs.select("model_id", "kind")
     t = (mse.join(metrics.select(*MODEL_KEY, "total_return"), MODEL_KEY, "left")
          .join(kinds, "model_id", "left"))
-    rank = F.row_number().over(by_key("symbol", [F.col("mse").asc(), F.col("model_id").asc()]))
-    return t.select("symbol", "model_id", "kind", "mse", "total_return",
-                    rank.cast("int").alias("rank"))
+    return ranked(t.select("symbol", "model_id", "kind", "mse", "total_return"), ["symbol"],
+                  [F.col("mse").asc(), F.col("model_id").asc()])
 
 
 def forecast_coverage(forecasts: DataFrame, daily_bars: DataFrame) -> DataFrame:

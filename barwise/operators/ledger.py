@@ -2,8 +2,8 @@
 
 Whether a buy fills depends on the cash left by earlier fills, so the ledger is
 a sequential fold and cannot be a running sum.  The parallelism is over runs:
-steps are grouped by ``run_id`` and each run (at most a few thousand steps, one
-per bar of its episode) is folded inside one task by a small pandas function.
+steps are partitioned by ``run_id`` and sorted, and a small pandas function folds
+many whole runs (each at most a few thousand steps, one per bar) at a time.
 Everything around the fold (cleaning, price lookup, features, summaries) is
 column expressions and windows.
 
@@ -16,13 +16,16 @@ many runs trade the symbol.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.functions.columns import by_key, normalised_action, running
+from barwise.functions.columns import normalised_action, running
+from barwise.operators.ranking import ranked
 from barwise.session import ship_code
 
 ACTIONS = ["buy", "sell", "hold"]
@@ -129,76 +132,97 @@ LEDGER_FIELDS = [
 ]
 
 
-def fold_run(steps: pd.DataFrame) -> pd.DataFrame:
-    """Replay one run's steps in order; the account rule depends on the run's env.
-
-    A step logged twice appears twice in the group with identical values and
-    is replayed once.
+def traded(action: str, price: float, cash: float, shares: int, unit: bool) -> tuple[float, int]:
+    """Cash and shares after an action at a price.
 
-    unit_share buys one share when cash > price (strictly) and sells one when
-    any is held.  all_in buys round((cash - cash mod price) / price) shares and
-    sells the whole holding.  A step without a price trades nothing.  The loop
-    runs on plain Python floats, which is several times faster than NumPy
-    scalars for this sequential arithmetic.
+    With ``unit``, one share is bought when cash > price (strictly) and one sold when
+    any is held.  Otherwise round((cash - cash mod price) / price) shares are bought
+    and the whole holding is sold.
+    """
+    if action == "buy":
+        if unit:
+            return (cash - price, shares + 1) if cash > price else (cash, shares)
+        bought = int(round((cash - cash % price) / price))
+        return cash - bought * price, shares + bought
+    if action == "sell" and shares > 0:
+        return (cash + price, shares - 1) if unit else (cash + shares * price, 0)
+    return cash, shares
+
+
+def fold_runs(steps: pd.DataFrame) -> pd.DataFrame:
+    """Replay whole runs whose rows are in order of run and step.
+
+    A step logged twice appears twice with identical values and is replayed once.  A
+    step without a price trades nothing.  The loop runs on plain Python floats, which
+    is several times faster than NumPy scalars for this sequential arithmetic.
     """
-    order = np.argsort(steps["step"].to_numpy(), kind="stable")
-    step_no = steps["step"].to_numpy()[order]
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = step_no[1:] != step_no[:-1]
-    order = order[first]
-    unit = steps["env"].iat[0] == UNIT_SHARE
-    cash = initial = float(steps["initial_cash"].iat[0])
-    shares = 0
-    prices = steps["price"].to_numpy(dtype="f8", na_value=np.nan)[order].tolist()
-    actions = steps["action"].to_numpy()[order].tolist()
-    cash_before, shares_before, cash_after, shares_after, asset = [], [], [], [], []
-    for act, price in zip(actions, prices):
+    run, step = steps["run_id"].to_numpy(), steps["step"].to_numpy()
+    begins = np.ones(len(steps), dtype=bool)
+    begins[1:] = run[1:] != run[:-1]
+    kept = begins.copy()
+    kept[1:] |= step[1:] != step[:-1]
+    steps, begins = steps[kept], begins[kept]
+    initial = steps["initial_cash"].to_numpy(dtype="f8")
+    prices = steps["price"].to_numpy(dtype="f8", na_value=np.nan)
+    cash_before, shares_before, cash_after, shares_after = [], [], [], []
+    cash, shares = 0.0, 0
+    for first, start, unit, act, price in zip(
+            begins.tolist(), initial.tolist(), (steps["env"] == UNIT_SHARE).tolist(),
+            steps["action"].tolist(), prices.tolist()):
+        if first:
+            cash, shares = start, 0
         cash_before.append(cash)
         shares_before.append(shares)
-        if price == price:
-            if act == "buy":
-                if unit:
-                    if cash > price:
-                        shares += 1
-                        cash -= price
-                else:
-                    q = int(round((cash - cash % price) / price))
-                    shares += q
-                    cash -= q * price
-            elif act == "sell" and shares > 0:
-                if unit:
-                    shares -= 1
-                    cash += price
-                else:
-                    cash += shares * price
-                    shares = 0
+        if price == price and act != "hold":
+            cash, shares = traded(act, price, cash, shares, unit)
         cash_after.append(cash)
         shares_after.append(shares)
-        asset.append(cash + shares * price)
-    worth = np.array(asset, dtype="f8")
-    done = np.zeros(len(order), dtype=bool)
-    done[-1:] = True
-    return pd.DataFrame({
-        **{c: steps[c].to_numpy()[order] for c in steps.columns},
-        "cash_before": np.array(cash_before, dtype="f8"),
-        "shares_before": np.array(shares_before, dtype="i8"),
-        "cash": np.array(cash_after, dtype="f8"),
-        "shares": np.array(shares_after, dtype="i8"),
-        "asset": worth,
-        "reward": worth - initial,
-        "done": done,
-    })
+    held = np.array(shares_after, dtype="i8")
+    asset = np.array(cash_after, dtype="f8") + held * prices
+    return steps.assign(
+        cash_before=np.array(cash_before, dtype="f8"), shares_before=np.array(shares_before, dtype="i8"),
+        cash=np.array(cash_after, dtype="f8"), shares=held, asset=asset, reward=asset - initial,
+        done=np.append(begins[1:], True))
+
+
+def in_run_order(rows: DataFrame) -> DataFrame:
+    """Rows partitioned by run and sorted by run and step."""
+    return rows.repartition("run_id").sortWithinPartitions("run_id", F.col("step").asc_nulls_last())
+
+
+def over_whole_runs(fold: Callable[[pd.DataFrame], pd.DataFrame]
+                    ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Apply ``fold`` to batches of rows in run order, keeping every run in one piece.
+
+    Many short runs share a call.  The last run of a batch waits for the next one.
+    """
+
+    def folded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = batch if rest is None else pd.concat((rest, batch), ignore_index=True)
+            runs = rows["run_id"].to_numpy()
+            cut = int(np.searchsorted(runs, runs[-1]))
+            if cut:
+                yield fold(rows.iloc[:cut])
+            rest = rows.iloc[cut:]
+        if rest is not None:
+            yield fold(rest)
+
+    return folded
 
 
 def replay(steps: DataFrame) -> DataFrame:
-    """Fold every run's priced steps into account rows (one group per run_id).
+    """Fold every run's priced steps into account rows.
 
-    A run is bounded by its episode (one step per bar), so no group is large
+    A run is bounded by its episode (one step per bar), so little is held at a time
     however many runs trade a hot symbol.
     """
     ship_code()
     schema = T.StructType([*steps.schema.fields, *LEDGER_FIELDS])
-    return steps.groupBy("run_id").applyInPandas(fold_run, schema)
+    return in_run_order(steps).mapInPandas(over_whole_runs(fold_runs), schema)
 
 
 def ledger(actions: DataFrame, runs: DataFrame, bars: DataFrame,
@@ -238,11 +262,31 @@ def run_summary(rows: DataFrame) -> DataFrame:
                     (F.col("final_asset") - F.col("initial_cash")).alias("profit")))
 
 
+SUMMARY_SCHEMA = ("run_id long, symbol string, env string, steps long, final_asset double, "
+                  "total_reward double, profit double")
+
+
+def summarised_runs(steps: pd.DataFrame) -> pd.DataFrame:
+    """Replay whole runs and keep one row of each."""
+    rows = fold_runs(steps)
+    last, runs = rows[rows["done"]], rows.groupby("run_id", sort=False)
+    return last[["run_id", "symbol", "env"]].assign(
+        steps=runs.size().to_numpy(), final_asset=last["asset"],
+        total_reward=runs["reward"].sum(min_count=1).to_numpy(), profit=last["reward"])
+
+
+def ledger_summary(actions: DataFrame, runs: DataFrame, bars: DataFrame) -> DataFrame:
+    """``run_summary`` of all runs, with one row per run leaving the replay."""
+    ship_code()
+    steps = priced_steps(actions, runs, bars).select(
+        "run_id", "symbol", "env", "initial_cash", "step", "action", "price")
+    return in_run_order(steps).mapInPandas(over_whole_runs(summarised_runs), SUMMARY_SCHEMA)
+
+
 def run_leaderboard(summary: DataFrame) -> DataFrame:
     """Runs of each (symbol, env) ranked by final asset, ties by run_id."""
-    w = by_key(["symbol", "env"], [F.col("final_asset").desc(), F.col("run_id").asc()])
-    return summary.select("symbol", "env", "run_id", "final_asset", "profit",
-                          F.row_number().over(w).cast("int").alias("rank"))
+    rows = summary.select("symbol", "env", "run_id", "final_asset", "profit")
+    return ranked(rows, ["symbol", "env"], [F.col("final_asset").desc(), F.col("run_id").asc()])
 
 
 def _state(env: F.Column, prefix: str, shares: str, cash: str) -> F.Column:

@@ -154,3 +154,38 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol, env, agent
                                    ORDER BY started_at, run_id, step) - 1 AS i
       FROM ({SESSION_STEPS_SQL}))
 """
+
+
+def _outputs(layer: int, x: str) -> str:
+    """weights x + bias of a layer, the weights stored row by row."""
+    return (f"list_transform(b{layer}, lambda b, i: b + list_dot_product("
+            f"w{layer}[(i - 1) * len({x}) + 1 : i * len({x})], {x}))")
+
+
+def _values(state: str) -> str:
+    """The action values of a state, null if the state misses a value."""
+    return f"""CASE WHEN len(list_filter({state}, lambda v: v IS NULL)) = 0 THEN (
+  SELECT {_outputs(2, "h1")} FROM (
+    SELECT list_transform({_outputs(1, "h0")}, lambda v: greatest(0, v)) AS h1, h0 FROM (
+      SELECT list_transform({_outputs(0, f"filled_{state}")}, lambda v: greatest(0, v)) AS h0))) END"""
+
+
+# Temporal-difference errors of the logged steps by the network of each step's run.
+TD_TARGETS_FIXED_SQL = f"""
+WITH n AS (
+  SELECT run_id, {", ".join(f"any_value(weights) FILTER (layer = {i}) AS w{i}, any_value(bias) FILTER (layer = {i}) AS b{i}" for i in range(3))}
+  FROM value_networks GROUP BY run_id),
+t AS (SELECT t.*, r.env, n.* EXCLUDE (run_id),
+             list_transform(state, lambda v: coalesce(v, 0)) AS filled_state,
+             list_transform(next_state, lambda v: coalesce(v, 0)) AS filled_next_state
+      FROM ({TRANSITIONS_SQL}) t
+      JOIN n ON n.run_id = t.run_id JOIN agent_runs r ON r.run_id = t.run_id),
+v AS (SELECT *, {_values("state")} AS q, {_values("next_state")} AS q_next FROM t),
+s AS (
+  SELECT run_id, step,
+         q[list_position(CASE WHEN env = 'unit_share' THEN ['hold', 'buy', 'sell']
+                              ELSE ['buy', 'sell', 'hold'] END, action)] AS value,
+         CASE WHEN done THEN reward ELSE reward + 0.99 * list_max(q_next) END AS target
+  FROM v)
+SELECT *, (target - value) ** 2 AS squared_error FROM s
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwise.models import value_networks as VN
 from barwise.operators import bars as B
 from barwise.operators import ledger as L
 from barwise.operators import memory as M
@@ -39,11 +40,12 @@ def account_statement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return L.run_summary(ledger_rows(spark, folder))
+    t = Tables(spark, folder)
+    return L.ledger_summary(t.agent_actions, t.agent_runs, B.current_bars(t.daily_bars))
 
 
 def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return L.run_leaderboard(L.run_summary(ledger_rows(spark, folder)))
+    return L.run_leaderboard(run_summary(spark, folder))
 
 
 def state_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +56,20 @@ def transitions(spark: SparkSession, folder: str) -> DataFrame:
     return L.transitions(ledger_rows(spark, folder, context=L.BAR_CONTEXT))
 
 
+def td_targets_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Temporal-difference errors of the logged steps by each run's saved network."""
+    t = Tables(spark, folder)
+    runs = t.agent_runs.join(t.value_networks.select("run_id"), "run_id", "left_semi")
+    rows = L.ledger(t.agent_actions, runs, B.current_bars(t.daily_bars), context=L.BAR_CONTEXT)
+    return VN.td_errors(L.transitions(rows, with_env=True), VN.run_networks(t.value_networks))
+
+
+def greedy_policy_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger of every run had it followed its saved network."""
+    t = Tables(spark, folder)
+    return VN.greedy_ledger(t.agent_runs, B.current_bars(t.daily_bars), VN.run_networks(t.value_networks))
+
+
 def recent_transitions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return M.recent_transitions(t.agent_actions, t.agent_runs)

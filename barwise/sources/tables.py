@@ -27,6 +27,8 @@ SCHEMAS = {
                   "split_ratio double, test_start date, seed bigint, trained_at timestamp",
     "forecasts": "model_id bigint, symbol string, target_date date, predicted double, "
                  "scored_at timestamp",
+    "value_networks": "run_id bigint, layer int, weights array<double>, bias array<double>",
+    "network_weights": "model_id bigint, tensor string, shape array<int>, values array<double>",
     "batch_losses": "model_id bigint, epoch int, split string, batch int, batch_size int, "
                     "loss double",
 }
