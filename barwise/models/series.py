@@ -17,10 +17,10 @@ from barwise.operators.samples import minmax_scale
 SERIES_COLS = ["model_id", "symbol", "idx", "trade_date", "close", "scaled", "lo", "hi"]
 
 
-def model_series(bars: DataFrame, model_runs: DataFrame, kinds: list[str],
+def model_series(bars: DataFrame, model_runs: DataFrame, kinds: list[str] | None,
                  extra: list[str] | None = None) -> DataFrame:
-    """Scaled close series of every model of the given kinds, keyed by model_id."""
-    models = model_runs.where(F.col("kind").isin(kinds)).select(
+    """Scaled close series of every model of the given kinds (None: all), keyed by model_id."""
+    models = (model_runs if kinds is None else model_runs.where(F.col("kind").isin(kinds))).select(
         "model_id", "symbol", "lookback", *(extra or []))
     # Only the symbols that have models are prepared.
     wanted = bars.join(models.select("symbol").distinct(), "symbol", "left_semi")

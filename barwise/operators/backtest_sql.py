@@ -65,6 +65,19 @@ SELECT model_id, symbol, rows, total_return,
 FROM m
 """
 
+FORMATTED_BACKTEST_REPORT_SQL = f"""
+SELECT model_id, symbol,
+       format('{{:.2f}}%', total_return * 100) AS total_return,
+       format('{{:.2f}}%', annual_return * 100) AS annual_return,
+       format('{{:.2f}}%', market_return * 100) AS market_return,
+       format('{{:.2f}}%', market_annual_return * 100) AS market_annual_return,
+       format('{{:.2f}}%', excess_return * 100) AS excess_return,
+       format('{{:.2f}}', sharpe_ratio) AS sharpe_ratio,
+       format('{{:.2f}}%', max_drawdown * 100) AS max_drawdown,
+       format('{{:.2f}}%', win_rate * 100) AS win_rate
+FROM ({BACKTEST_METRICS_SQL})
+"""
+
 SIGNAL_POINTS_SQL = f"""
 SELECT model_id, symbol, trade_date, CASE WHEN signal = 1 THEN 'buy' ELSE 'sell' END AS side,
        actual AS price

@@ -116,3 +116,23 @@ def bar_quality_report(daily_bars: DataFrame) -> DataFrame:
         total("late_rows"), total("null_open"), total("null_close"), total("null_volume"),
         total("bad_range"), total("non_positive_close"),
         F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")))
+
+
+def reconcile_bars(export: DataFrame, bars: DataFrame) -> DataFrame:
+    """Compare the bars of an export with the current bars of its symbols, date by date.
+
+    ``status`` is equal, different, missing_in_table or missing_in_export; ``differing``
+    names the columns that differ.  Export bars have a null only where their file lacks
+    the column, so nulls there are not compared.
+    """
+    known = bars.join(export.select("symbol").distinct(), "symbol", "left_semi")
+    sides = [df.select(*BAR_KEY, F.struct(*PRICE_COLS).alias(name))
+             for df, name in ((export, "ours"), (known, "stored"))]
+    ours, stored = F.col("ours"), F.col("stored")
+    names = F.array_compact(F.array(*[
+        F.when(ours[c].isNotNull() & ~ours[c].eqNullSafe(stored[c]), F.lit(c)) for c in PRICE_COLS]))
+    differing = F.when(ours.isNull() | stored.isNull(), F.array().cast("array<string>")).otherwise(names)
+    status = (F.when(stored.isNull(), "missing_in_table").when(ours.isNull(), "missing_in_export")
+              .when(F.size(differing) > 0, "different").otherwise("equal"))
+    return sides[0].join(sides[1], BAR_KEY, "full").select(
+        *BAR_KEY, status.alias("status"), differing.alias("differing"))

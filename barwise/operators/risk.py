@@ -7,12 +7,12 @@ report adds one shuffle at most to that of the current bars.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import (ANNUAL_DAYS, annualise, fixed_text, percent_text,
                                        ratio)
-from barwise.operators.returns import statistic_rows, wealth_and_peak, with_min_rows
+from barwise.operators.returns import daily_returns, statistic_rows, wealth_and_peak, with_min_rows
 
 MIN_RETURNS = 10  # symbols with fewer returns are left out of the summary
 
@@ -86,3 +86,25 @@ def risk_by_exchange(summary: DataFrame, listings: DataFrame) -> DataFrame:
                  F.avg("annual_volatility").alias("mean_annual_volatility"),
                  F.avg("sharpe_ratio").alias("mean_sharpe_ratio"),
                  F.min("max_drawdown").alias("worst_drawdown")))
+
+
+def index_beta(bars: DataFrame, index: str) -> DataFrame:
+    """Beta and correlation of each symbol's daily returns with those of ``index``.
+
+    Only dates on which both have a return count; symbols need two of them.  Both
+    figures are null when the index's return is constant, the correlation also when
+    the symbol's is.
+    """
+    returns = daily_returns(bars).where(F.col("r").isNotNull()).select("symbol", "trade_date", "r")
+    market = returns.where(F.col("symbol") == index).select("trade_date", F.col("r").alias("m"))
+    # One symbol's returns: a row per trading day, however many symbols there are.
+    pairs = returns.where(F.col("symbol") != index).join(F.broadcast(market), "trade_date")
+
+    def varies(c: str) -> Column:
+        return F.min(c) < F.max(c)
+
+    return (pairs.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.when(varies("m"), ratio(F.covar_pop("r", "m"), F.var_pop("m"))).alias("beta"),
+        F.when(varies("m") & varies("r"), F.corr("r", "m")).alias("correlation"))
+        .where(F.col("days") >= 2))

@@ -150,3 +150,14 @@ SELECT g.symbol, CAST(g.point AS INTEGER) AS point, g.x,
 FROM g JOIN k USING (symbol)
 GROUP BY g.symbol, g.point, g.x, g.n, g.h, g.lo, g.hi
 """
+
+# Beta and correlation with one index fund over the dates on which both have a return.
+INDEX_BETA_SQL = f"""
+WITH r AS (SELECT symbol, trade_date, r FROM ({DAILY_RETURNS_SQL}) WHERE r IS NOT NULL),
+p AS (SELECT a.symbol, a.r, b.r AS m FROM r a JOIN r b USING (trade_date)
+      WHERE b.symbol = '900301hsETF' AND a.symbol <> '900301hsETF')
+SELECT symbol, count(*) AS days,
+       CASE WHEN min(m) < max(m) THEN covar_pop(r, m) / var_pop(m) END AS beta,
+       CASE WHEN min(m) < max(m) AND min(r) < max(r) THEN corr(r, m) END AS correlation
+FROM p GROUP BY symbol HAVING count(*) >= 2
+"""

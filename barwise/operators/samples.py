@@ -77,6 +77,23 @@ def sliding_samples(bars: DataFrame, lookback: int = 60) -> DataFrame:
         F.col("close").alias("label"))
 
 
+def multivariate_samples(bars: DataFrame, lookback: int = 60,
+                         columns: tuple[str, ...] = ("close", "volume")) -> DataFrame:
+    """Windows over several bar columns; the label is the next value of the first one.
+
+    Bars that miss any of the columns are left out before positions are counted.
+    ``features`` holds one list per bar, oldest first, with its values in the order of
+    ``columns``.
+    """
+    w = by_key()
+    values = F.array(*[F.col(c).cast("double") for c in columns])
+    s = bars.where(~F.exists(values, lambda v: v.isNull())).select(
+        "symbol", "trade_date", (F.row_number().over(w) - 1).cast("int").alias("label_idx"),
+        F.collect_list(values).over(w.rowsBetween(-lookback, -1)).alias("features"),
+        F.col(columns[0]).cast("double").alias("label"))
+    return s.where(F.col("label_idx") >= lookback)
+
+
 def trimmed_samples(series: DataFrame, lookback: int, value: str = "close",
                     key: str | list[str] = "symbol") -> DataFrame:
     """Windows without the last one, each also reported on the next bar's date."""

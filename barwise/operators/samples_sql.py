@@ -138,3 +138,17 @@ SELECT m.model_id, s.symbol, CAST(m.symbol_id AS INTEGER) AS symbol_id, s.trade_
 FROM s JOIN m ON s.symbol = m.symbol
 WHERE s.idx >= m.lookback AND s.report_date IS NOT NULL
 """
+
+# Windows of 60 bars over close and volume, the next close as label.
+MULTIVARIATE_SAMPLES_SQL = f"""
+WITH s AS (
+  SELECT symbol, trade_date, close, [close, CAST(volume AS DOUBLE)] AS bar,
+         row_number() OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS idx
+  FROM ({CURRENT_BARS_SQL}) WHERE close IS NOT NULL AND volume IS NOT NULL)
+SELECT * FROM (
+  SELECT symbol, trade_date, CAST(idx AS INTEGER) AS label_idx,
+         list(bar) OVER (PARTITION BY symbol ORDER BY idx ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING) AS features,
+         close AS label
+  FROM s)
+WHERE label_idx >= 60
+"""

@@ -204,3 +204,20 @@ def read_bars_dir(spark: SparkSession, root: str, folder: str = "prices") -> Dat
 
     prepare(spark)
     return read_export(spark, root, folder).bars
+
+
+def multivariate_samples(spark: SparkSession, folder: str, lookback: int = 60,
+                         columns: tuple[str, ...] = ("close", "volume")) -> DataFrame:
+    return S.multivariate_samples(current_bars(spark, folder), lookback, columns)
+
+
+def index_beta(spark: SparkSession, folder: str, index: str = HOT_FUNDS[0]) -> DataFrame:
+    return R.index_beta(current_bars(spark, folder), index)
+
+
+def reconcile_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly export against the current bar table, bar by bar."""
+    from barwise.sources.price_files import ingest_lines
+
+    export = ingest_lines(Tables(spark, folder).price_files).bars
+    return B.reconcile_bars(export, current_bars(spark, folder))

@@ -132,6 +132,32 @@ def lstm_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return LJ.validated_report(_validated(spark, folder))
 
 
+def lstm_validated_backtest(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Train every validated network, save its weights, and backtest its test forecasts by day.
+
+    The daily rows are also written as Parquet partitioned by symbol, with the row index.
+    """
+    from pyspark.sql import functions as F
+
+    from barwise.operators.backtest import MODEL_KEY, backtest_daily
+
+    result = _validated(spark, folder)
+    out = out_path or job_path(spark, "lstm_validated", folder)
+    replace_table(result.where(F.col("row_type") == "weights").select("model_id", "name", "shape", "values"),
+                  f"{out}/weights")
+    daily = backtest_daily(result.where(F.col("row_type") == "test").select(
+        *MODEL_KEY, "trade_date", "actual", "predicted"))
+    replace_table(daily.sortWithinPartitions(*MODEL_KEY, "idx"), f"{out}/daily", partition_by=["symbol"])
+    return spark.read.schema(daily.schema).parquet(f"{out}/daily").select(*daily.columns)
+
+
+def lstm_score_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every test bar with the saved weights of the ``network_weights`` table."""
+    from barwise.models import lstm_jobs as LJ
+
+    return LJ.score_saved(*_inputs(spark, folder), Tables(spark, folder).network_weights)
+
+
 def lstm_transfer(spark: SparkSession, folder: str) -> DataFrame:
     from barwise.models import lstm_jobs as LJ
 
@@ -147,11 +173,31 @@ def pooled_samples(spark: SparkSession, folder: str) -> DataFrame:
     return pool(bars, runs)
 
 
+def _pooled(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Samples and test forecasts of every pooled network; its weights are saved."""
+    from barwise.models import lstm_jobs as LJ
+
+    samples = pooled_samples(spark, folder)
+    weights, forecasts = LJ.lstm_pooled(spark, samples, Tables(spark, folder).model_runs)
+    replace_table(weights, job_path(spark, "pooled_weights", folder))
+    return samples, forecasts
+
+
 def lstm_fit_pooled(spark: SparkSession, folder: str) -> DataFrame:
     """Train every pooled network in data-parallel rounds; per-symbol test error."""
     from barwise.models import lstm_jobs as LJ
-    from barwise.operators.samples import pooled_samples as pool
 
-    bars, runs = _inputs(spark, folder)
-    _, report = LJ.lstm_pooled(spark, pool(bars, runs), runs)
-    return report
+    return LJ.pooled_report(*_pooled(spark, folder))
+
+
+def lstm_pooled_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Test forecasts of every pooled network as prices, beside the actual closes."""
+    from pyspark.sql import functions as F
+
+    from barwise.operators.samples import minmax_scale, restore
+
+    _, forecasts = _pooled(spark, folder)
+    prices = minmax_scale(_inputs(spark, folder)[0]).select("symbol", "trade_date", "close", "lo", "hi")
+    return forecasts.join(prices, ["symbol", "trade_date"]).select(
+        "model_id", "symbol", "trade_date", "report_date", F.col("close").alias("actual"),
+        restore(F.col("forecast"), F.col("lo"), F.col("hi")).alias("predicted"))

@@ -4,6 +4,8 @@ Bars only: quarantined lines and rejected files are left out, as they are of
 the typed bar table the ingest job returns.
 """
 
+from barwise.operators.risk_sql import CURRENT_BARS_SQL
+
 # Typed bars of the export's line table, by the parsing rules of the ingest job.
 INGEST_PRICE_FILES_SQL = r"""
 WITH lines AS (
@@ -51,3 +53,26 @@ single AS (
 SELECT DISTINCT g.symbol, g.trade_date, g.open, g.high, g.low, g.close, g.volume
 FROM good g JOIN single USING (symbol, trade_date)
 """
+
+# Bars of the export against the current bars of its symbols.  A null in an export bar
+# stands for a column that its file lacks.
+RECONCILE_PRICE_FILES_SQL = f"""
+WITH e AS ({INGEST_PRICE_FILES_SQL}),
+t AS (SELECT * FROM ({CURRENT_BARS_SQL}) WHERE symbol IN (SELECT symbol FROM e)),
+j AS (
+  SELECT coalesce(e.symbol, t.symbol) AS symbol, coalesce(e.trade_date, t.trade_date) AS trade_date,
+         e.symbol IS NULL AS no_export, t.symbol IS NULL AS no_table,
+         list_filter([
+           CASE WHEN e.open IS NOT NULL AND e.open IS DISTINCT FROM t.open THEN 'open' END,
+           CASE WHEN e.high IS NOT NULL AND e.high IS DISTINCT FROM t.high THEN 'high' END,
+           CASE WHEN e.low IS NOT NULL AND e.low IS DISTINCT FROM t.low THEN 'low' END,
+           CASE WHEN e.close IS NOT NULL AND e.close IS DISTINCT FROM t.close THEN 'close' END,
+           CASE WHEN e.volume IS NOT NULL AND e.volume IS DISTINCT FROM t.volume THEN 'volume' END],
+           lambda x: x IS NOT NULL) AS names
+  FROM e FULL JOIN t ON e.symbol = t.symbol AND e.trade_date = t.trade_date)
+SELECT symbol, trade_date,
+       CASE WHEN no_table THEN 'missing_in_table' WHEN no_export THEN 'missing_in_export'
+            WHEN len(names) > 0 THEN 'different' ELSE 'equal' END AS status,
+       CASE WHEN no_table OR no_export THEN CAST([] AS VARCHAR[]) ELSE names END AS differing
+FROM j
+"""

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["listings", "daily_bars", "price_files", "agent_runs", "agent_actions",
-          "model_runs", "forecasts", "batch_losses"]
+          "model_runs", "forecasts", "batch_losses", "value_networks"]
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
