@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.llm.common import bound_to, ready
+from barwise.llm.common import ready
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # A word with the white space after it, and before it at the start of the text.
@@ -81,30 +81,13 @@ def permuted(index: Column, count: Column, *keys: Column) -> Column:
     return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), index.cast("long"), swap)
 
 
-def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
-                weights: tuple[int, ...] = WEIGHTS, most: int = MOST,
-                block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 1,
-                text_col: str | None = None) -> DataFrame:
-    """The runs of words that the mix takes from each row of ``docs``.
-
-    Returns ``row`` (a struct of all columns of docs), ``row_key`` (tells repeated rows
-    apart), source_size, target, and for every run: first (word offset in the text),
-    words (its length), pass, shard and place (order within the shard).  A row of which
-    nothing is taken appears once with null in these.  Null sources are one source;
-    rows of size 0 or null are never taken.  The result depends on the rows and
-    ``seed`` alone.
+def placed_rows(rows: DataFrame, weights: tuple[int, ...], most: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's place in the word stream of its source, and the sources with their targets.
 
-    With ``text_col``, whose words ``size_col`` counts, the result also has ``text``: the
-    words of the run, white space between them kept.  ``row`` is then without the text,
-    so that no more of it is moved than the run takes.
+    ``rows`` has source (a name), size (words) and key; added are lot, nth (which tell
+    repeated rows apart within a source), start, source_no, source_size and target.
     """
-    ready(docs.sparkSession)
-    lot = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(LOTS)).cast("int")
-    text = F.lit(None).cast("string") if text_col is None else F.col(text_col)
-    rows = (docs.select(F.struct(*(c for c in docs.columns if c != text_col)).alias("row"),
-                        text.alias("text"), source_name(F.col(source_col)).alias("source"),
-                        F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("size"),
-                        F.col(key_col).alias("key")).withColumn("lot", lot))
+    rows = rows.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(LOTS)).cast("int"))
     # Sums per lot first: a source may hold most rows, but never its lots.
     lots = rows.groupBy("source", "lot").agg(F.sum("size").alias("lot_size"))
     ahead = F.sum("lot_size").over(Window.partitionBy("source").orderBy("lot"))
@@ -115,40 +98,35 @@ def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
         "source", "lot", "lot_start", "source_no", "source_size", "target")
     in_lot = Window.partitionBy("source", "lot").orderBy(
         F.xxhash64(F.lit(seed + 1), "key"), "key", "size")
-    placed = (rows.withColumn("nth", F.row_number().over(in_lot))
-              .withColumn("before", F.sum("size").over(in_lot.rowsBetween(Window.unboundedPreceding, 0))
-                          - F.col("size"))
-              .join(plan, ["source", "lot"])
-              .withColumn("start", F.col("lot_start") + F.col("before")))
-    block = F.lit(block_words)
-    blocks = F.sequence(F.floor(F.col("start") / block),
-                        F.floor((F.col("start") + F.col("size") - 1) / block))
-
-    def in_block(number: Column) -> tuple[Column, Column]:
-        """First word of the row in a block, and the one after its last."""
-        return (F.greatest(F.col("start"), number * block),
-                F.least(F.col("start") + F.col("size"), (number + 1) * block))
-
-    def part(words: Column, number: Column) -> Column:
-        begin, end = in_block(number)
-        return joined(words, begin - F.col("start"), end - begin)
+    return (rows.withColumn("nth", F.row_number().over(in_lot))
+            .withColumn("before", F.sum("size").over(in_lot.rowsBetween(Window.unboundedPreceding, 0))
+                        - F.col("size"))
+            .join(plan, ["source", "lot"])
+            .withColumn("start", F.col("lot_start") + F.col("before"))), sources
 
-    def joined(words: Column, begin: Column, count: Column) -> Column:
-        return F.array_join(F.slice(words, (begin + 1).cast("int"), count.cast("int")), "")
 
-    def spaced(value: Column) -> Column:
-        return F.regexp_extract_all(value, F.lit(SPACED_WORD), F.lit(1))
+def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
+                weights: tuple[int, ...] = WEIGHTS, most: int = MOST,
+                block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 1) -> DataFrame:
+    """The runs of words that the mix takes from each row of ``docs``.
 
-    if text_col is None:
-        parts = F.transform(blocks, lambda b: F.struct(b.alias("block"), F.col("text").alias("text")))
-    else:
-        parts = F.when(F.size(blocks) == 1, F.array(F.struct(
-            blocks[0].alias("block"), F.col("text").alias("text")))).otherwise(
-            bound_to(spaced(F.col("text")), lambda words: F.transform(
-                blocks, lambda b: F.struct(b.alias("block"), part(words, b).alias("text")))))
-    pieces = (placed.withColumn("part", F.explode_outer(F.when(F.col("size") > 0, parts)))
-              .select("row", "source_no", "lot", "nth", "size", "source_size", "target", "start",
-                      "part.block", "part.text"))
+    Returns ``row`` (a struct of all columns of docs), ``row_key`` (tells repeated rows
+    apart), source_size, target, and for every run: first (word offset in the text),
+    words (its length), pass, shard and place (order within the shard).  A row of which
+    nothing is taken appears once with null in these.  Null sources are one source;
+    rows of size 0 or null are never taken.  The result depends on the rows and
+    ``seed`` alone.
+    """
+    ready(docs.sparkSession)
+    placed, sources = placed_rows(docs.select(
+        F.struct(*docs.columns).alias("row"), source_name(F.col(source_col)).alias("source"),
+        F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("size"),
+        F.col(key_col).alias("key")), weights, most, seed)
+    block = F.lit(block_words)
+    blocks = F.sequence(F.floor(F.col("start") / block),
+                        F.floor((F.col("start") + F.col("size") - 1) / block))
+    pieces = (placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, blocks)))
+              .select("row", "source_no", "lot", "nth", "size", "source_size", "target", "start", "block"))
 
     # Whole passes give every word once; the rest of the target fills further slots.
     count = F.ceil(F.col("source_size") / block)
@@ -178,31 +156,45 @@ def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
                      F.pmod(F.xxhash64(F.lit(seed + 2), "source_no", "slot"), F.lit(shards))
                      .cast("int").alias("shard"),
                      F.xxhash64(F.lit(seed + 3), "source_no", "slot").alias("place")))
-    begin, whole_end = in_block(F.col("block"))
-    end = F.least(whole_end, F.col("block") * block + F.col("room"))
+    # First word of the row in the block, and the one after its last.
+    begin = F.greatest(F.col("start"), F.col("block") * block)
+    end = F.least(F.col("start") + F.col("size"), F.col("block") * block + F.col("room"))
     taken = F.col("room").isNotNull() & (end > begin)
-    text = [] if text_col is None else [F.when(taken, F.when(end == whole_end, F.col("text")).otherwise(
-        joined(spaced(F.col("text")), F.lit(0), end - begin))).alias("text")]
     return pieces.join(slots.hint("merge"), ["source_no", "block"], "left").select(
         "row", F.struct("source_no", "lot", "nth").alias("row_key"), "size", "source_size", "target",
         F.when(taken, begin - F.col("start")).alias("first"), F.when(taken, end - begin).alias("words"),
         F.when(taken, F.col("pass")).alias("pass"), F.when(taken, F.col("shard")).alias("shard"),
-        F.when(taken, F.col("place")).alias("place"), *text)
+        F.when(taken, F.col("place")).alias("place"))
 
 
 def mixed_texts(docs: DataFrame, text_col: str = "text", source_col: str = "source",
-                key_col: str = "doc_id", block_words: int = 1_024, **options) -> DataFrame:
-    """The mix as texts: one row for each run of words taken, with the columns of ``docs``.
-
-    The text of a row is cut to its run, white space between words kept; all other
-    columns are those of the document the run comes from, so a document passed twice
-    appears twice.
+                key_col: str = "doc_id", weights: tuple[int, ...] = WEIGHTS, most: int = MOST,
+                block_words: int = 1_024, shards: int = SHARDS, seed: int = 1) -> DataFrame:
+    """The mix as whole texts, with the columns of ``docs``, in the order of the drawn shards.
+
+    Every pass over a source gives each of its documents once and whole, so a document
+    passed twice appears twice.  The last pass stops at the target: only the document
+    that lies across it is cut, white space between words kept.  The documents of a
+    source are in pseudorandom order, so those before the end are a random choice.
+    Documents that start in the same block of words stay together; the blocks are dealt
+    to shards at random.  Rows are sorted by shard and by place in it.
     """
+    ready(docs.sparkSession)
     others = [c for c in docs.columns if c != text_col]
-    sized = docs.select(F.struct(*others).alias("doc"), F.col(text_col).alias("text"),
-                        word_count(F.col(text_col)).alias("size"),
-                        F.col(source_col).alias("source"), F.col(key_col).alias("key"))
-    taken = mix_sources(sized, "size", "source", "key", block_words=block_words, text_col="text",
-                        **options).filter("words is not null")
-    return taken.select(*(F.col("text").alias(c) if c == text_col else F.col("row.doc")[c].alias(c)
-                          for c in docs.columns))
+    placed, _ = placed_rows(docs.select(
+        F.struct(*others).alias("row"), F.col(text_col).alias("text"),
+        source_name(F.col(source_col)).alias("source"), word_count(F.col(text_col)).alias("size"),
+        F.col(key_col).alias("key")), weights, most, seed)
+    # Words from the start of the document to the end of the target, in the first pass.
+    ahead = F.round("target").cast("long") - F.col("start")
+    last = F.floor((ahead - 1) / F.col("source_size"))
+    slot = (F.col("source_no"), F.col("pass"), F.floor(F.col("start") / F.lit(block_words)))
+    taken = (placed.filter((F.col("size") > 0) & (ahead > 0))
+             .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+             .withColumn("words", F.least("size", ahead - F.col("pass") * F.col("source_size")))
+             .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 2), *slot), F.lit(shards)))
+             .withColumn("place", F.xxhash64(F.lit(seed + 3), *slot)))
+    text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(
+        F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(1)), F.lit(1), F.col("words").cast("int")), ""))
+    return taken.orderBy("shard", "place", "source_no", "pass", "start").select(
+        *(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

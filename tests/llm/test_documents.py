@@ -134,6 +134,22 @@ def test_mixed_texts_cut_documents_without_changing_words(docs):
         i: n for i, t in texts.items() if (n := len(re.findall(WORD_PATTERN, t or "")))}
 
 
+def test_only_the_last_document_of_a_target_is_cut(spark):
+    rng = random.Random(5)
+    texts = {i: " ".join(words(rng, 30 + i % 50)) for i in range(300)}
+    frame = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in texts.items()],
+                                  "doc_id long, text string, source string")
+    rows = mixed_texts(frame, block_words=16).collect()
+    cut = [r.source for r in rows if r.text != texts[r.doc_id]]
+    assert len(cut) == len(set(cut))
+    sizes = {s: sum(len(t.split()) for i, t in texts.items() if f"s{i % 3}" == s) for s in ("s0", "s1", "s2")}
+    for weight, source in enumerate(sizes, 1):
+        taken = sum(len(r.text.split()) for r in rows if r.source == source)
+        assert taken == pytest.approx(sum(sizes.values()) * weight / 6, abs=1)
+    # The shards mix the sources.
+    assert len({r.source for r in rows[:60]}) == 3
+
+
 def test_fingerprints(docs):
     rows = with_next_text(docs).select("*", resemblance(F.col("sketch"), F.col("next_sketch")).alias("near"),
                                        distinct_shingles(F.col("sketch")).alias("n"),
