@@ -1,24 +1,28 @@
-"""Licence notices in texts, found by comparing word bigrams with known wordings.
-
-Every line, and every paragraph of several lines, is a candidate passage.  Letters are
-lower-cased and everything but letters becomes a blank, so versions, years and
-punctuation do not matter.  The Dice coefficient of two bigram sets is twice their
-overlap over the sum of their sizes; since the overlap is at most the smaller size, a
-passage is only compared with templates whose size can reach the threshold.  Only
-built-in DataFrame functions are used.
+"""Licence notices and licence texts inside texts, found by their word bigrams.
+
+Letters are lower-cased and everything but letters separates words, so versions, years,
+comment marks and line breaks do not matter.  The Dice coefficient of two bigram sets is
+twice their overlap over the sum of their sizes.  A passage may begin and end at any word
+of the text.  Extending it by a bigram of the wording never lowers its coefficient, so the
+best passages begin where a run of such bigrams begins, and only those are compared.
+Only built-in DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+import math
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.common import bound_to, ready
 
 LEAST_DICE = 0.8
+LONG_WORDING = 400  # bigrams
 
 # Wordings of licence notices: (licence, text).
-TEMPLATES = (
+NOTICES = (
     ("all-rights-reserved", "All rights reserved."),
     ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
@@ -49,72 +53,119 @@ TEMPLATES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
             "the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
 )
+# Whole licences: (licence, file in licence_texts).
+FULL_TEXTS = (
+    ("apache", "apache-2.0.txt"), ("artistic", "artistic-1.0.txt"), ("bsd", "bsd-3-clause.txt"),
+    ("cc0", "cc0-1.0.txt"), ("gfdl", "gfdl-1.2.txt"), ("gfdl", "gfdl-1.3.txt"), ("gpl", "gpl-1.0.txt"),
+    ("gpl", "gpl-2.0.txt"), ("gpl", "gpl-3.0.txt"), ("lgpl", "lgpl-2.0.txt"), ("lgpl", "lgpl-2.1.txt"),
+    ("lgpl", "lgpl-3.0.txt"), ("mit", "mit.txt"), ("mpl", "mpl-1.1.txt"), ("mpl", "mpl-2.0.txt"),
+)
+TEMPLATES = NOTICES + tuple(
+    (licence, files("barwise.llm").joinpath("licence_texts", name).read_text("utf-8"))
+    for licence, name in FULL_TEXTS)
 
 
-def normal_words(text: Column) -> Column:
-    """Lower-case words of letters only, joined by single blanks."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "))
-
-
-def bigrams(normal: Column) -> Column:
-    """The distinct pairs of neighbouring words; a single word counts as one pair."""
-
-    def pairs(w: Column) -> Column:
-        following = F.slice(w, 2, F.size(w))
-        return F.when(F.size(w) > 1, F.array_distinct(F.transform(
-            following, lambda word, i: F.concat_ws(" ", F.get(w, i), word)))).otherwise(w)
-
-    return bound_to(F.split(normal, " "), pairs)
+def bigrams(text: Column) -> Column:
+    """The pairs of neighbouring words of a text in order, lower-case and of letters only."""
+    normal = F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}]+", " ")))
+    return bound_to(F.split(normal, " "), lambda w: F.transform(
+        F.slice(w, 2, F.size(w)), lambda word, i: F.concat_ws(" ", F.get(w, i), word)))
 
 
 def known_wordings(spark: SparkSession, templates: tuple[tuple[str, str], ...]) -> list[tuple]:
     """(order, licence, bigrams) of the templates, a fixed small list."""
     rows = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)],
                                  "place int, licence string, wording string")
-    found = rows.select("place", "licence", bigrams(normal_words(F.col("wording")))).collect()
+    found = rows.select("place", "licence", bigrams(F.col("wording"))).collect()
     return sorted((place, licence, list(pairs)) for place, licence, pairs in found)
 
 
+def listed(values: list[str]) -> Column:
+    """A constant array of strings without line breaks."""
+    return F.split(F.lit("\n".join(values)), "\n")
+
+
 def licence_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      templates: tuple[tuple[str, str], ...] = TEMPLATES,
                      least: float = LEAST_DICE) -> DataFrame:
-    """(id, licence, dice, passage): each passage with the licence whose wording it matches
-    best, if its Dice coefficient is at least ``least``.
-
-    Ties go to the template listed first.  A paragraph is reported in place of its lines if
-    it matches better than any of them.  Null and empty texts have no passages; repeated rows are
-    reported each time.
+    """(id, licence, dice, passage): each passage whose Dice coefficient with the wording of a
+    licence is at least ``least``.
+
+    Wordings have two words or more.  A passage has at most as many bigrams as a wording
+    of that coefficient can have.  Of passages that overlap, the one that shares most bigrams with its
+    wording is reported, so a whole licence comes before the notices in it; ties go to the
+    higher coefficient, then to the template listed first.  Null and empty texts have no
+    passages; repeated rows are reported each time.
     """
     ready(docs.sparkSession)
-    known = known_wordings(docs.sparkSession, templates)
     nearest = least / (2 - least)  # of the smaller size over the larger one
-    low, high = min(len(k[2]) for k in known), max(len(k[2]) for k in known)
-    wordings = F.array(*(F.struct(F.lit(-place).alias("place"), F.lit(licence).alias("licence"),
-                                  F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(len(pairs)).alias("size"))
-                         for place, licence, pairs in known))
-    def best(found: Column, n: Column) -> Column:
-        fitting = F.filter(wordings, lambda w: (w["size"] >= n * nearest) & (w["size"] * nearest <= n))
-        return F.array_max(F.transform(fitting, lambda w: F.struct(
-            (2 * F.size(F.array_intersect(found, w["pairs"])) / (n + w["size"])).alias("dice"),
-            w["place"].alias("place"), w["licence"].alias("licence"))))
-
-    def match(passage: Column) -> Column:
-        """The best licence of a passage with its Dice coefficient, or nulls."""
-        licence = bound_to(bigrams(normal_words(passage)), lambda found: bound_to(
-            F.size(found), lambda n: F.when(n.between(low * nearest, high / nearest), best(found, n))))
-        return bound_to(licence, lambda m: F.struct(
-            m["dice"].alias("dice"), m["licence"].alias("licence"), passage.alias("passage")))
-
-    def matches(paragraph: Column) -> Column:
-        """The matching lines of a paragraph, or the paragraph if it matches better."""
-        lines = F.filter(F.transform(F.split(paragraph, "\n"), match), lambda m: m["dice"] >= least)
-        whole = F.when(F.contains(paragraph, F.lit("\n")), match(paragraph))
-        return bound_to(lines, lambda by_line: bound_to(whole, lambda one: F.when(
-            (one["dice"] >= least) & (one["dice"] > F.coalesce(
-                F.array_max(F.transform(by_line, lambda m: m["dice"])), F.lit(0.0))),
-            F.array(one)).otherwise(by_line)))
+    wordings, signs = [], {False: set(), True: set()}
+    for place, licence, pairs in known_wordings(docs.sparkSession, templates):
+        distinct = sorted(set(pairs), key=lambda pair: (-len(pair), pair))
+        needed = math.ceil(len(distinct) * nearest - 1e-9)
+        # A match lacks so few bigrams that it has one of these; long ones are rare in other texts.
+        signs[len(distinct) >= LONG_WORDING].update(distinct[:len(distinct) - needed + 1])
+        wordings.append(F.struct(
+            F.lit(place).alias("place"), F.lit(licence).alias("licence"), listed(distinct).alias("pairs"),
+            F.lit(len(distinct)).alias("size"), F.lit(needed).alias("needed"),
+            F.lit(math.ceil(len(pairs) / nearest)).alias("longest")))
+
+    def may_match(pairs: Column) -> Column:
+        short, long = (F.arrays_overlap(pairs, listed(sorted(signs[size]))) if signs[size] else F.lit(False)
+                       for size in (False, True))
+        return short | ((F.size(pairs) >= math.ceil(LONG_WORDING * nearest)) & long)
+
+    def with_earlier(pairs: Column) -> Column:
+        """(at, pair, before): every bigram with the place where it last occurred, or -1."""
+        in_order = F.array_sort(F.transform(pairs, lambda p, i: F.struct(p.alias("pair"), i.alias("at"))))
+        return bound_to(in_order, lambda o: F.array_sort(F.transform(o, lambda p, i: F.struct(
+            p["at"].alias("at"), p["pair"].alias("pair"),
+            F.when(F.get(o, i - 1)["pair"] == p["pair"], F.get(o, i - 1)["at"]).otherwise(-1).alias("before")))))
+
+    def best_from(first: Column, marked: Column, wording: Column) -> Column:
+        """The passage from a bigram on that matches a wording best."""
+        def step(state: Column, pair: Column) -> Column:
+            new = (pair["before"] < first).cast("int")
+            size, shared = state["size"] + new, state["shared"] + F.when(pair["known"], new).otherwise(0)
+            dice = 2 * shared / (size + wording["size"])
+            best = F.when(pair["known"] & (dice > state["best"]["dice"]), F.struct(
+                shared.alias("shared"), dice.alias("dice"), pair["at"].alias("last"))).otherwise(state["best"])
+            return F.struct(size.alias("size"), shared.alias("shared"), best.alias("best"))
+
+        nothing = F.struct(F.lit(0).alias("shared"), F.lit(0.0).alias("dice"), F.lit(0).alias("last"))
+        best = F.aggregate(F.slice(marked, first + 1, wording["longest"]), F.struct(
+            F.lit(0).alias("size"), F.lit(0).alias("shared"), nothing.alias("best")), step, lambda s: s["best"])
+        return bound_to(best, lambda b: F.struct(
+            (-b["shared"]).alias("order"), (-b["dice"]).alias("lower"), wording["place"].alias("place"),
+            first.alias("first"), b["last"].alias("last"), wording["licence"].alias("licence")))
+
+    def matches(pairs: Column, wording: Column) -> Column:
+        marked = F.transform(pairs, lambda p: F.struct(
+            p["at"].alias("at"), p["before"].alias("before"),
+            F.array_contains(wording["pairs"], p["pair"]).alias("known")))
+        return bound_to(marked, lambda m: F.filter(F.transform(
+            F.filter(m, lambda p, i: p["known"] & ~F.coalesce(F.get(m, i - 1)["known"], F.lit(False))),
+            lambda p: best_from(p["at"], m, wording)), lambda found: -found["lower"] >= least))
+
+    def apart(found: Column) -> Column:
+        """Those that overlap none before them; a passage ends one word after its last bigram begins."""
+        return F.aggregate(found, F.slice(found, 1, 0), lambda kept, f: F.when(
+            F.exists(kept, lambda k: (k["first"] <= f["last"] + 1) & (f["first"] <= k["last"] + 1)), kept)
+            .otherwise(F.concat(kept, F.array(f))))
 
     text = F.regexp_replace(F.col(text_col), r"\r\n?", "\n")
-    paragraphs = docs.select(F.col(id_col).alias("id"), F.explode(F.split(text, r"\n\s*\n")).alias("paragraph"))
-    return paragraphs.select("id", F.explode(matches(F.col("paragraph"))).alias("found")).select(
+
+    def passages(pairs: Column) -> Column:
+        fitting = F.filter(F.array(*wordings), lambda w: F.size(F.array_intersect(pairs, w["pairs"])) >= w["needed"])
+        found = bound_to(with_earlier(pairs), lambda p: F.flatten(F.transform(fitting, lambda w: matches(p, w))))
+        spelled = F.regexp_extract_all(text, F.lit(r"\p{L}+[^\p{L}]*"), F.lit(0))
+        return bound_to(spelled, lambda words: F.transform(
+            bound_to(F.array_sort(found), apart), lambda f: F.struct(
+                f["licence"].alias("licence"), (-f["lower"]).alias("dice"),
+                # Without what follows the last word on other lines.
+                F.regexp_replace(F.array_join(F.slice(words, f["first"] + 1, f["last"] - f["first"] + 2), ""),
+                                 r"\s*(\n[^\p{L}]*)?\z", "").alias("passage"))))
+
+    found = bound_to(bigrams(text), lambda pairs: F.when(may_match(pairs), passages(pairs)))
+    return docs.select(F.col(id_col).alias("id"), F.explode(found).alias("found")).select(
         "id", "found.licence", "found.dice", "found.passage")

@@ -12,7 +12,7 @@ from barwise.llm import near_duplicates
 from barwise.llm.fingerprints import (containment, distinct_shingles, merged_sketch, resemblance,
                                       shingle_sketch, with_next_text)
 from barwise.llm.language import identify_language, learn_languages
-from barwise.llm.licences import licence_passages
+from barwise.llm.licences import TEMPLATES, licence_passages
 from barwise.llm.mixing import WORD_PATTERN, mix_sources, mixed_texts, permuted, word_count
 from barwise.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from barwise.llm.shards import balanced_shards
@@ -176,6 +176,25 @@ def test_licences(spark):
     assert sorted((r.id, r.licence) for r in found) == [(0, "mit"), (1, "apache"), (5, "all-rights-reserved")]
 
 
+def test_licences_among_other_words(spark):
+    # Made-up texts around real licence wordings.
+    rng = random.Random(6)
+    wording = {name: text for name, text in TEMPLATES if name in ("mit", "gpl")}  # the last of each: whole texts
+    notice = next(text for name, text in TEMPLATES if name == "gpl" and text.startswith("This program"))
+    around = " ".join(words(rng, 300))
+    texts = ["This library is released under the MIT License.", "Copyright 2020 Foo Authors. All rights reserved.",
+             "# tool.py\n#\n# " + notice.replace(" the ", "\n# the ") + "\n#\n# " + around,
+             f"{around} {wording['mit']} {around}", f"{around}\n{wording['gpl']}\n{around}",
+             "Released under the MIT License. More words here. All rights reserved."]
+    found = licence_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.id, r.licence) for r in found) == [
+        (0, "mit"), (1, "all-rights-reserved"), (2, "gpl"), (3, "mit"), (4, "gpl"), (5, "all-rights-reserved"), (5, "mit")]
+    passages = {r.id: r.passage for r in found}
+    assert passages[0] == "released under the MIT License."
+    assert len(passages[4]) > 0.99 * len(wording["gpl"])
+    assert all(r.dice > 0.99 for r in found)
+
+
 def test_languages_and_undetermined_texts(spark):
     # Two made-up languages with letters of their own.
     rng = random.Random(1)
