@@ -123,3 +123,25 @@ def test_pooled_network_learns_its_symbols(spark):
     assert sum((r.forecast - r.label) ** 2 for r in rows) < 0.2 * sum((mean - r.label) ** 2 for r in rows)
     report = lstm_jobs.pooled_report(samples, forecasts).collect()
     assert {(r.symbol, r.symbol_id) for r in report} == {("A", 0), ("B", 1)}
+
+
+def test_pooled_weights_do_not_depend_on_other_models(spark, monkeypatch):
+    # Invented prices; the second model has more samples than the first.
+    monkeypatch.setattr(lstm_jobs, "SHARD_SAMPLES", 64)
+    bars = bars_frame(spark, {s: [50 + k * math.sin(i / 5) for i in range(120)] for k, s in enumerate("ABCD", 5)})
+    day = bars.agg({"trade_date": "max"}).first()[0] - pd.Timedelta(days=20)
+    runs = spark.createDataFrame(
+        [(1, "lstm_pooled", ["A"], 10, 4, 1, 0.0, 2, 16, 0.01, 3, day),
+         (2, "lstm_pooled", ["A", "B", "C", "D"], 10, 4, 1, 0.0, 1, 16, 0.01, 3, day)],
+        "model_id long, kind string, symbols array<string>, lookback int, hidden_size int, num_layers int, "
+        "dropout double, epochs int, batch_size int, learning_rate double, seed long, test_start date")
+    from barwise.operators.samples import pooled_samples
+
+    def trained(models):
+        weights, _ = lstm_jobs.lstm_pooled(spark, pooled_samples(bars, models), models)
+        return {(r.model_id, r.name): r["values"] for r in weights.collect()}
+
+    alone, together = trained(runs.where("model_id = 1")), trained(runs)
+    assert {mid for mid, _ in together} == {1, 2}
+    for key, values in alone.items():
+        assert together[key] == pytest.approx(values, abs=1e-6)
