@@ -90,8 +90,11 @@ def format_conversations(nodes: DataFrame, branches: int = 1, learn_role: str =
     ``nodes`` has tree, node, parent, role, text and score; (tree, node) is unique.
     ``loss`` lists the start (from 0) and length, in characters of ``formatted``, of
     every text of ``learn_role``.  A null text is empty; an empty table gives no rows.
+    Nodes with a null tree form one tree.
     """
     ready(nodes.sparkSession)
+    # A struct is never null, so the null tree takes part in the joins.
+    nodes = nodes.withColumn("tree", F.struct("tree"))
     paths = reply_paths(nodes)
     chosen = paths.join(best_branches(nodes, paths, branches), ["tree", "leaf"])
     head = F.concat(F.lit(TURN_START), role_name(F.col("role")), F.lit("\n"))
@@ -112,7 +115,7 @@ def format_conversations(nodes: DataFrame, branches: int = 1, learn_role: str =
     nothing = F.struct(F.lit(0).alias("length"),
                        F.array().cast("array<struct<start:int,length:int>>").alias("loss"))
     text = F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["text"], F.lit(TURN_END))), "")
-    return gathered.select("tree", "branch", text.alias("formatted"),
+    return gathered.select(F.col("tree.tree").alias("tree"), "branch", text.alias("formatted"),
                            F.aggregate("turns", nothing, add)["loss"].alias("loss"))
 
 
@@ -139,11 +142,12 @@ def linear_threads(turns: DataFrame, tree_col: str = "conv_id", turn_col: str =
                    role_col: str = "role", text_col: str = "text") -> DataFrame:
     """Rows of plain conversations as reply trees without branches, in order of turn.
 
-    Rows with the same turn follow each other by role and text, so none is lost.
+    Rows with the same turn follow each other by role and text, so none is lost.  Rows
+    without a conversation id are one conversation with a null id.
     """
     order = Window.partitionBy("tree").orderBy("turn", "role", "text")
     rows = turns.select(F.col(tree_col).alias("tree"), F.col(turn_col).alias("turn"),
                         F.col(role_col).alias("role"), F.col(text_col).alias("text"))
-    return rows.filter("tree is not null").withColumn("node", F.row_number().over(order)).select(
+    return rows.withColumn("node", F.row_number().over(order)).select(
         "tree", "node", F.when(F.col("node") > 1, F.col("node") - 1).alias("parent"), "role", "text",
         F.lit(0.0).alias("score"))

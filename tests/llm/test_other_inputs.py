@@ -33,6 +33,14 @@ def test_conversations_read_back_exactly(spark):
     assert format_conversations(linear_threads(turns.filter("conv_id < 0"))).count() == 0
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up chat turns.
+    turns = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "assistant", "b"), (0, 0, "user", "c")],
+                                  "conv_id long, turn long, role string, text string")
+    made = format_conversations(linear_threads(turns)).select("tree", read_turns(F.col("formatted")).alias("turns"))
+    assert {r.tree: [t.text for t in r.turns] for r in made.collect()} == {None: ["a", "b"], 0: ["c"]}
+
+
 def test_escaping_leaves_no_control_string(spark):
     texts = spark.createDataFrame([(t,) for t in CHATS if t is not None], "text string")
     for r in texts.select("text", escaped(F.col("text")).alias("e"), unescaped(escaped(F.col("text"))).alias("u")).collect():
