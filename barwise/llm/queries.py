@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.common import stored, table
+from barwise.llm.filter_audit import audit_filters, quality_filters, repeats_earlier, text_identity
 from barwise.llm.language import identify_language, learn_languages
 from barwise.llm.licences import licence_passages
 from barwise.llm.mixing import mix_sources, word_count
 from barwise.llm.near_duplicates import near_duplicate_groups
 from barwise.llm.pieces import piece_digests, read_model
 from barwise.llm.shards import balanced_shards
+from barwise.llm.simhash import fingerprint_groups
 from barwise.llm.toxicity import learn_toxicity, score_toxicity
 from barwise.llm.vector_search import top_k
 
@@ -90,3 +92,27 @@ def document_pieces(spark: SparkSession, folder: str, model: str | None = None)
     content = read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     return piece_digests(table(spark, folder, "documents").select("doc_id", "text"), content).select(
         "doc_id", "pieces.*")
+
+
+def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in all orders of application.
+
+    The filters are those of ``quality_filters`` and E, texts that repeat an earlier one.
+    """
+    found = quality_filters(F.coalesce("text", F.lit("")))
+    # Short rows are stored, so texts are read once.
+    rows = stored(table(spark, folder, "documents").select(
+        "doc_id", "lang", text_identity(F.col("text")).alias("identity"),
+        *[c.alias(name) for name, c in found.items()]), "failures")
+    labels = table(spark, folder, "labels").select("doc_id", "quality", "toxic")
+    fails = {name: F.col(name) for name in found} | {"E": F.col("repeats")}
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return audit_filters(repeats_earlier(rows, "identity").join(labels, "doc_id", "left"), fails, marks,
+                         F.col("lang"))
+
+
+def close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the groups within three bits of each other."""
+    return fingerprint_groups(table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        "component_id")
