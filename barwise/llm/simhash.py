@@ -4,8 +4,7 @@
    Texts with equal fingerprints count as one from then on.
 2. The 64 bits are cut into parts.  Fingerprints that differ in at most ``radius`` bits
    agree in all but ``radius`` of the parts, so they share one of the keys made of the
-   remaining ones.  No link can be missed.  More parts make longer keys and so smaller
-   groups; their number follows from the number of fingerprints.
+   remaining ones.  No link can be missed.  More parts make more and longer keys.
 3. Fingerprints with a common key are compared bit-sliced: bit i of 64 fingerprints lies in
    one word, and carry-save counters add up 64 distances at a time.  Words in which every
    distance is above the radius are given up early.
@@ -32,6 +31,7 @@ BITS = 64
 SHINGLES_AT_ONCE = 1 << 16  # of a long text
 BLOCK = 2048                # fingerprints of a key in one block; two blocks meet at a time
 TOGETHER = 4096             # fingerprints compared in one go: small keys share it
+PARTS = 5                   # of a fingerprint: ten keys of 25 or 26 bits at radius 3
 QUERIES = 512               # rows of a comparison held at a time
 EMPTY = np.uint64(0)
 FULL = ~EMPTY
@@ -137,24 +137,22 @@ def linking_pairs(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return links
 
 
-def key_masks(count: int, radius: int) -> list[int]:
-    """Masks of the key bits for ``count`` fingerprints, as signed numbers.
-
-    Keys are long enough that evenly spread fingerprints would mostly be alone.
-    """
-    parts = radius + 1
-    while parts < BITS and count > 2 ** (BITS * (parts - radius) // parts):
-        parts += 1
+def key_masks(parts: int, radius: int) -> list[int]:
+    """Masks of the key bits, as signed numbers: every choice of all but ``radius`` parts."""
     cuts = [BITS * i // parts for i in range(parts + 1)]
     pieces = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
     masks = [sum(chosen) for chosen in combinations(pieces, parts - radius)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def similar_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
+def similar_fingerprints(distinct: DataFrame, radius: int, parts: int = PARTS) -> DataFrame:
     """Links (a, b) between ids of ``distinct`` (id, fingerprint), enough to connect every pair
-    of fingerprints that differ in at most ``radius`` bits."""
-    masks = key_masks(distinct.count(), radius)
+    of fingerprints that differ in at most ``radius`` bits.
+
+    ``parts`` must be above ``radius``.  With the default, 10^11 evenly spread fingerprints
+    still fill little more than one block a key.
+    """
+    masks = key_masks(parts, radius)
     keys = F.array(*[F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
                      for i, m in enumerate(masks)])
     keyed = distinct.select("id", "fingerprint", F.explode(keys).alias("k")).select("id", "fingerprint", "k.*")
@@ -196,7 +194,7 @@ def similar_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
 
 
 def fingerprint_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
-                       radius: int = 3) -> DataFrame:
+                       radius: int = 3, parts: int = PARTS) -> DataFrame:
     """(id, fingerprint, component_id) of every row of ``docs``.
 
     Two rows link when their fingerprints differ in at most ``radius`` bits, texts without
@@ -208,7 +206,7 @@ def fingerprint_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = stored(fingerprints(docs, id_col, text_col, width), "fingerprints")
     distinct = stored(rows.filter("id is not null").groupBy("fingerprint").agg(
         F.min("id").alias("id"), F.count("*").alias("n")), "distinct")
-    groups = connected_components(similar_fingerprints(distinct.select("id", "fingerprint"), radius))
+    groups = connected_components(similar_fingerprints(distinct.select("id", "fingerprint"), radius, parts))
     # Only fingerprints that several rows or a link share need a component from elsewhere.
     named = (distinct.join(groups, distinct["id"] == groups["node"], "left").filter("n > 1 or component is not null")
              .select("fingerprint", F.coalesce("component", "id").alias("component")))
