@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import iso_date_text, nonzero_span, ratio
 from barwise.models.series import model_series, train_count, windows
+from barwise.models.sums import total_of
 from barwise.operators import backtest as BT
+from barwise.operators.samples import minmax_scale, train_cut, with_windows
 from barwise.session import ship_code
 
 WEIGHTS_SCHEMA = "model_id long, symbol string, weights array<double>, intercept double, " \
@@ -138,3 +140,40 @@ def linear_next_day_signal(bars: DataFrame, model_runs: DataFrame, weights: Data
         "model_id", "symbol", iso_date_text(F.date_add(end_date, 1)).alias("forecast_date"),
         "last_close", "forecast", change.alias("change"),
         F.when(change > 0, "buy").otherwise("sell").alias("signal"))
+
+
+def scaled_samples(bars: DataFrame, lookback: int) -> DataFrame:
+    """Windows of every symbol's scaled closes; the earliest 80% of a symbol's samples train."""
+    s = with_windows(minmax_scale(bars), lookback, "scaled").where(F.col("features").isNotNull())
+    train = F.col("idx") - lookback < train_cut(F.col("n") - lookback)
+    return s.select("symbol", "trade_date", "features", "scaled", "close", "lo", "hi",
+                    F.when(train, "train").otherwise("test").alias("split"))
+
+
+def fit_pooled(spark: SparkSession, samples: DataFrame, lookback: int) -> DataFrame:
+    """(weights, intercept) of one autoregression for the training samples of all symbols.
+
+    Partitions add up the products of the samples' numbers; the normal equations of that
+    one small matrix are then solved, with the least norm among several solutions.  Without
+    training samples there is no row.
+    """
+    def products(rows: pd.DataFrame) -> np.ndarray:
+        x = np.vstack(rows["features"].to_numpy())
+        both = np.hstack([x, np.ones((len(x), 1)), rows["scaled"].to_numpy(dtype="f8")[:, None]])
+        return (both.T @ both).ravel()
+
+    total = total_of(samples.where("split = 'train'").select("features", "scaled"), products)
+    if total is None:
+        return spark.createDataFrame([], "weights array<double>, intercept double")
+    total = total.reshape(lookback + 2, lookback + 2)
+    found = np.linalg.pinv(total[:-1, :-1], rcond=1e-12, hermitian=True) @ total[:-1, -1]
+    return spark.createDataFrame([(found[:-1].tolist(), float(found[-1]))], "weights array<double>, intercept double")
+
+
+def predict_pooled(samples: DataFrame, weights: DataFrame) -> DataFrame:
+    """Forecasts of the test samples by the one pooled model, as prices."""
+    # One row, so this side never grows.
+    rows = samples.where("split = 'test'").join(F.broadcast(weights))
+    scaled = F.aggregate(F.zip_with("features", "weights", lambda x, w: x * w), F.col("intercept"), lambda t, v: t + v)
+    return rows.select("symbol", "trade_date", F.col("close").alias("actual"),
+                       (scaled * nonzero_span(F.col("lo"), F.col("hi")) + F.col("lo")).alias("predicted"))

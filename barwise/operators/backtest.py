@@ -63,6 +63,21 @@ def backtest_daily(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
                     curve("strategy_return").alias("cum_strategy_return"))
 
 
+def portfolio_backtest(daily: DataFrame, kinds: DataFrame) -> DataFrame:
+    """All positions of a model kind traded as one portfolio with equal weights, by day.
+
+    ``daily`` are rows of ``backtest_daily``; ``kinds`` has model_id and kind.  Days are averaged
+    before they meet in order, so the curves run over one row per kind and date.
+    """
+    held = daily.where(F.col("strategy_return").isNotNull()).join(kinds, "model_id")
+    days = held.groupBy("kind", "trade_date").agg(
+        F.count("*").alias("positions"), F.avg("actual_change").alias("market_return"),
+        F.avg("strategy_return").alias("strategy_return"))
+    w = running(by_key("kind"))
+    return days.select("*", *[(F.product(F.lit(1.0) + F.col(c)).over(w) - F.lit(1.0)).alias(f"cum_{c}")
+                              for c in ("market_return", "strategy_return")])
+
+
 def backtest_metrics(daily: DataFrame, key: list[str] | None = None,
                      annual_days: int = BACKTEST_ANNUAL_DAYS) -> DataFrame:
     """The eight strategy figures per key from the daily backtest rows.

@@ -184,3 +184,14 @@ SELECT model_id, split, epoch, count(*) AS batches, CAST(sum(batch_size) AS BIGI
        sum(loss * batch_size) / sum(batch_size) AS weighted_loss, avg(loss) AS mean_loss
 FROM batch_losses GROUP BY model_id, split, epoch
 """
+
+PORTFOLIO_BACKTEST_SQL = f"""
+WITH d AS (
+  SELECT kind, trade_date, count(*) AS positions, avg(actual_change) AS market_return,
+         avg(strategy_return) AS strategy_return
+  FROM ({BACKTEST_DAILY_SQL}) JOIN model_runs USING (model_id)
+  WHERE strategy_return IS NOT NULL GROUP BY kind, trade_date)
+SELECT *, product(1 + market_return) OVER c - 1 AS cum_market_return,
+       product(1 + strategy_return) OVER c - 1 AS cum_strategy_return
+FROM d WINDOW c AS (PARTITION BY kind ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

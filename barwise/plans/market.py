@@ -16,8 +16,10 @@ from barwise.operators import returns as RT
 from barwise.operators import risk as R
 from barwise.operators import samples as S
 from barwise.session import job_path, prepare
+from barwise.sources.price_files import file_headers, ingest_lines, read_export, typed_lines
 from barwise.sources.sinks import read_back, replace_table
 from barwise.sources.tables import SCHEMAS, Tables
+from barwise.streaming.merge import add_batch, stored_bars
 
 HOT_FUNDS = ["900301hsETF", "900905zzETF", "901050kcETF"]
 
@@ -26,12 +28,15 @@ def current_bars(spark: SparkSession, folder: str) -> DataFrame:
     return B.current_bars(Tables(spark, folder).daily_bars)
 
 
-def upsert_daily_bars(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """Merge the delivered bars into the stored current bar table and return it."""
-    from barwise.streaming.merge import merge_bars, stored_rows
+def upsert_daily_bars(spark: SparkSession, folder: str, table_path: str | None = None,
+                      batch: int = 0) -> DataFrame:
+    """Merge the delivered bars into the stored bar table and return its current bars.
+
+    ``batch`` numbers the delivery: merging the same one again changes nothing.
+    """
     path = table_path or job_path(spark, "current_bars", folder)
-    merge_bars(spark, Tables(spark, folder).daily_bars, path)
-    return stored_rows(spark, path).select(*B.BAR_COLS, "ingested_at")
+    add_batch(Tables(spark, folder).daily_bars, path, batch)
+    return stored_bars(spark, path).select(*B.BAR_COLS, "ingested_at")
 
 
 def bars_as_of(spark: SparkSession, folder: str,
@@ -183,8 +188,6 @@ def latest_window(spark: SparkSession, folder: str, lookback: int = 60) -> DataF
 
 def ingest_price_files(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Typed bars from the raw export lines; quarantine and rejected files stored beside them."""
-    from barwise.sources.price_files import ingest_lines
-
     result = ingest_lines(Tables(spark, folder).price_files)
     out = out_path or job_path(spark, "ingested_prices", folder)
     replace_table(result.bars, f"{out}/bars")
@@ -193,6 +196,20 @@ def ingest_price_files(spark: SparkSession, folder: str, out_path: str | None =
     return read_back(spark, f"{out}/bars")
 
 
+def read_bars_csv(spark: SparkSession, folder: str, path: str | None = None,
+                  out_path: str | None = None) -> DataFrame:
+    """The lines of one exported price file, or of all ``.csv`` files, as typed bars.
+
+    Unreadable lines have a column of their own.  Files without a date or close column are
+    stored as a report.
+    """
+    lines = Tables(spark, folder).price_files
+    lines = lines.where(F.col("path").endswith(".csv") if path is None else F.col("path") == path)
+    rejected = file_headers(lines).where(F.size("missing") > 0).select("path", "missing")
+    replace_table(rejected, out_path or job_path(spark, "unreadable_files", folder))
+    return typed_lines(lines)
+
+
 def read_bars_dir(spark: SparkSession, root: str, folder: str = "prices") -> DataFrame:
     """Typed bars read from the export's CSV files in ``root/<folder>``, one symbol per file.
 
@@ -200,8 +217,6 @@ def read_bars_dir(spark: SparkSession, root: str, folder: str = "prices") -> Dat
     only ``*.csv`` files directly in the folder count, and bad lines and
     rejected files are left out of the bars.
     """
-    from barwise.sources.price_files import read_export
-
     prepare(spark)
     return read_export(spark, root, folder).bars
 
@@ -215,9 +230,23 @@ def index_beta(spark: SparkSession, folder: str, index: str = HOT_FUNDS[0]) -> D
     return R.index_beta(current_bars(spark, folder), index)
 
 
+def nightly_risk_refresh(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The nightly run: take in the CSV export, merge its bars and renew the risk summary.
+
+    An exported bar replaces the one of the same symbol and date.  The merged bars, the
+    quarantined lines, the rejected files and the summary are stored below ``out_path``.
+    """
+    out = out_path or job_path(spark, "nightly", folder)
+    export = ingest_price_files(spark, folder, f"{out}/export")
+    table = current_bars(spark, folder).select(*B.BAR_COLS)
+    merged = B.latest_version(export.withColumn("source", F.lit(1)).unionByName(table.withColumn("source", F.lit(0))),
+                              B.BAR_KEY, "source", B.PRICE_COLS).drop("source")
+    replace_table(merged, f"{out}/bars")
+    replace_table(R.risk_summary(read_back(spark, f"{out}/bars")), f"{out}/summary")
+    return read_back(spark, f"{out}/summary")
+
+
 def reconcile_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly export against the current bar table, bar by bar."""
-    from barwise.sources.price_files import ingest_lines
-
     export = ingest_lines(Tables(spark, folder).price_files).bars
     return B.reconcile_bars(export, current_bars(spark, folder))

@@ -1,14 +1,13 @@
 """Typed daily bars from the nightly CSV export.
 
-The export is one file per symbol, ``prices/<symbol>.csv``.  Two readers share
-the same parsing rules:
+The export is one file per symbol, ``prices/<symbol>.csv``.  ``file_lines`` reads files as
+numbered lines, in splits, so a file of any size is read by many tasks.  Two parsers work on
+such lines, or on a stored table of them:
 
-* ``ingest_lines`` works on the export already loaded as a table of raw lines
-  ``(path, line_no, text)``;
-* ``read_export`` loads the files themselves with ``spark.read.text`` and then
-  applies ``ingest_lines``.
+* ``typed_lines`` gives one row per line and keeps a bad line in a column of its own;
+* ``ingest_lines`` gives one bar per symbol and date, with bad lines in quarantine.
 
-Rules: only files directly in the folder whose name ends in ``.csv`` count; line 1
+Rules of ``ingest_lines``: only files directly in the folder whose name ends in ``.csv`` count; line 1
 is the header, whose names are trimmed and compared case-insensitively, with
 ``volumn`` read as ``volume``; fields bind by name.  A file without a ``date``
 or ``close`` column is rejected whole.  Data lines lose a trailing carriage
@@ -16,7 +15,7 @@ return and surrounding blanks, and empty lines are skipped.  Dates are
 ``yyyy/MM/dd`` or ``yyyy-MM-dd``; prices are decimals (whole numbers may lack a
 point) and volume an integer.  A line with an empty or unparsable field is
 quarantined; identical repeated lines count once; a date with two different
-lines is quarantined entirely.
+readable lines is quarantined entirely.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 COLUMNS = ["date", "open", "high", "low", "close", "volume"]
@@ -113,31 +112,79 @@ def ingest_lines(lines: DataFrame, folder: str = "prices") -> Ingested:
     return Ingested(bars=bars, quarantine=bad_lines.unionByName(conflicts), rejected=rejected)
 
 
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file, line_no, text) of every line of the files at ``path``, nested folders included.
+
+    A large file is read in several splits.  Lines are numbered within their split, and the
+    line counts of the splits before it, one small row each, give the number in the file.
+    """
+    split = ["file", "start"]
+    raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+           .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                   F.col("value").alias("text"), F.monotonically_increasing_id().alias("place")))
+    sizes = raw.groupBy(*split).count()
+    before = F.sum("count").over(Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(*split, F.coalesce(before, F.lit(0)).alias("offset"))
+    nth = F.row_number().over(Window.partitionBy(*split).orderBy("place"))
+    return raw.withColumn("nth", nth).join(offsets, split).select(
+        "file", (F.col("offset") + F.col("nth")).cast("int").alias("line_no"), "text")
+
+
 def read_export(spark: SparkSession, root: str, folder: str = "prices") -> Ingested:
     """Read the export's files below ``root/<folder>`` and parse them.
 
-    Each file is read whole (a symbol's file is bounded by its trading
-    calendar) and split into numbered lines, so line numbers follow the file
-    however the scan is split.  Nested folders are read but then ignored by the
-    same path rule as the line table.
+    Nested folders are read but then ignored by the same path rule as the line table.
     """
     base = f"{root.rstrip('/')}/{folder.strip('/')}"
-    raw = (spark.read.option("recursiveFileLookup", "true")
-           .text(base, wholetext=True).select(F.col("_metadata.file_path").alias("full"), "value"))
     inside = re.sub("^[a-z0-9]+:/*", "/", base) + "/"
-    below = F.substr("full", F.locate(inside, F.col("full")) + len(inside))
+    below = F.substr("file", F.locate(inside, F.col("file")) + len(inside))
     rel = F.concat(F.lit(folder.strip("/") + "/"), below)
-    lines = raw.select(rel.alias("path"), F.posexplode(F.split(F.col("value"), "\n")))
-    return ingest_lines(lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"),
-                                     F.col("col").alias("text")), folder)
-
-
-def read_bars_csv(spark: SparkSession, path: str) -> Ingested:
-    """Read one headed price CSV; the symbol is the file name without ``.csv``."""
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    raw = (spark.read.text(path, wholetext=True)
-           .select(F.posexplode(F.split(F.col("value"), "\\n"))))
-    lines = raw.select(F.lit(f"prices/{name}").alias("path"),
-                       (F.col("pos") + 1).cast("int").alias("line_no"),
-                       F.col("col").alias("text"))
-    return ingest_lines(lines)
+    return ingest_lines(file_lines(spark, base).select(rel.alias("path"), "line_no", "text"), folder)
+
+
+WHITE_SPACE = " \t\n\r\f\v"
+TYPED_COLUMNS = ["trade_date", "open", "high", "low", "close", "volume"]
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """(path, names, missing) of every file: its column names and the required ones it lacks."""
+    names = F.transform(F.split("text", ","), lambda c: F.lower(F.trim(c, F.lit(WHITE_SPACE))))
+    names = F.transform(names, lambda c: F.when(c == "volumn", F.lit("volume")).otherwise(c))
+    missing = F.array_except(F.array(*map(F.lit, REQUIRED)), F.col("names"))
+    return lines.where("line_no = 1").select("path", names.alias("names")).withColumn("missing", missing)
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """(path, trade_date, open, high, low, close, volume, bad_line) of every line after the first.
+
+    ``lines`` has path, line_no and text.  Blank lines, and files whose header lacks a date
+    or close column, give no rows; repeated lines stay repeated.  White space around a line
+    or field does not matter.  A line with another number of fields than the header, or with
+    an empty or unparsable one, is kept in ``bad_line`` and has no values.  In other lines only
+    columns that the file lacks are null.
+    """
+    headers = file_headers(lines).where(F.size("missing") == 0).select("path", "names")
+    rows = (lines.where("line_no > 1").select("path", F.trim("text", F.lit(WHITE_SPACE)).alias("line"))
+            .where("line != ''").join(headers, "path")
+            .withColumn("fields", F.transform(F.split("line", ","), lambda f: F.trim(f, F.lit(WHITE_SPACE)))))
+
+    def field(name: str) -> F.Column:
+        at = F.array_position("names", name).cast("int")
+        return F.when(at > 0, F.get("fields", at - 1))
+
+    date, volume = field("date"), field("volume")
+    values = {"trade_date": F.coalesce(F.try_to_date(date, "yyyy/MM/dd"), F.try_to_date(date, "yyyy-MM-dd")),
+              **{c: _parse_number(field(c)) for c in ["open", "high", "low", "close"]},
+              "volume": F.when(volume.rlike(INTEGER), volume.try_cast("bigint"))}
+    unread = [F.array_contains("names", name) & F.col(c).isNull() for name, c in zip(COLUMNS, TYPED_COLUMNS)]
+    bad = (F.size("fields") != F.size("names")) | F.array_contains("fields", "")
+    for condition in unread:
+        bad = bad | condition
+    typed = rows.withColumns(values).withColumn("bad", bad)
+    return typed.select("path", *[F.when(~F.col("bad"), F.col(c)).alias(c) for c in TYPED_COLUMNS],
+                        F.when(F.col("bad"), F.col("line")).alias("bad_line"))
+
+
+def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``typed_lines`` of the price CSV files at ``path``, a file or a folder."""
+    return typed_lines(file_lines(spark, path).withColumnRenamed("file", "path"))

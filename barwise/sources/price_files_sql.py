@@ -4,7 +4,7 @@ Bars only: quarantined lines and rejected files are left out, as they are of
 the typed bar table the ingest job returns.
 """
 
-from barwise.operators.risk_sql import CURRENT_BARS_SQL
+from barwise.operators.risk_sql import CURRENT_BARS_SQL, RISK_SUMMARY_SQL
 
 # Typed bars of the export's line table, by the parsing rules of the ingest job.
 INGEST_PRICE_FILES_SQL = r"""
@@ -76,3 +76,13 @@ SELECT symbol, trade_date,
        CASE WHEN no_table OR no_export THEN CAST([] AS VARCHAR[]) ELSE names END AS differing
 FROM j
 """
+
+# The current bars, with those of the export in place of the table's.
+MERGED_BARS_SQL = f"""
+WITH e AS ({INGEST_PRICE_FILES_SQL})
+SELECT * FROM e UNION ALL BY NAME
+SELECT * EXCLUDE (ingested_at) FROM ({CURRENT_BARS_SQL}) t
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.symbol = t.symbol AND e.trade_date = t.trade_date)
+"""
+
+NIGHTLY_RISK_REFRESH_SQL = RISK_SUMMARY_SQL.replace(CURRENT_BARS_SQL, MERGED_BARS_SQL)

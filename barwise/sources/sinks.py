@@ -1,9 +1,8 @@
-"""Table sinks: whole-table replacement and keyed merges into stored Parquet tables."""
+"""Stored tables that a job replaces as a whole."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -25,6 +24,7 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.format(fmt).load(path)
 
 
-def bucket_of(col: str, buckets: int) -> F.Column:
-    """A stable bucket number for a key, used to partition stored tables."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a complete table was written to ``path``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from barwise.sources.price_files import ingest_lines, read_bars_csv, read_export
+from barwise.sources.price_files import file_lines, ingest_lines, read_bars_csv, read_export, typed_lines
 
 
 def _lines(spark, files: dict[str, list[str]]):
@@ -65,12 +65,33 @@ def test_read_export_from_files(spark, scratch):
     assert r.rejected.count() == 1
 
 
-def test_read_single_csv(spark, scratch):
-    path = os.path.join(scratch, "100001abETF.csv")
+def test_typed_lines_keep_bad_ones_apart(spark):
+    # Invented lines: too many fields, white space, and a header without a volume.
+    more = {"a/1.csv": ["close, DATE ,open\r", "1,2020-01-02,2\t\r", "1,2020-01-02,2", " ", "1,2020-01-02,2,3", "1,2020-01-02"]}
+    rows = typed_lines(_lines(spark, FILES | more)).collect()
+    assert {r.path for r in rows} == {"prices/100001abETF.csv", "prices/200002cd.csv", "prices/archive/100001abETF.csv", "a/1.csv"}
+    assert sorted(r.bad_line for r in rows if r.bad_line) == [
+        "1,2020-01-02", "1,2020-01-02,2,3", "2021/03/08,2.1,,2.0,2.05,100", "2021/03/09,2.1,2.2,2.0,x,100"]
+    assert all(tuple(r)[1:-1] == (None,) * 6 for r in rows if r.bad_line)
+    assert [tuple(r) for r in rows if r.path == "a/1.csv" and not r.bad_line] == 2 * [
+        ("a/1.csv", dt.date(2020, 1, 2), 2.0, None, None, 1.0, None, None)]
+    assert len([r for r in rows if r.path == "prices/100001abETF.csv"]) == 7
+
+
+def test_files_are_read_in_splits(spark, scratch):
+    path = os.path.join(scratch, "big.csv")
+    # Invented bars, one a day.
+    lines = ["date,close"] + [f"{dt.date(2000, 1, 1) + dt.timedelta(i)},{i}\r" for i in range(3000)]
     with open(path, "w", newline="") as fh:
-        fh.write("\r\n".join(FILES["prices/100001abETF.csv"]) + "\r\n")
-    r = read_bars_csv(spark, path)
-    assert r.bars.count() == 2 and r.quarantine.count() == 4
+        fh.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        read = file_lines(spark, path)
+        assert read.select("text").rdd.getNumPartitions() > 1
+        assert sorted((r.line_no, r.text) for r in read.collect()) == list(enumerate(lines, 1))
+        assert sorted(r.close for r in read_bars_csv(spark, path).collect()) == list(range(3000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_every_data_line_is_a_bar_or_quarantined(spark, small_dir):

@@ -10,7 +10,6 @@ import pytest
 from barwise.models import lstm_jobs
 from barwise.plans import agents, market, models
 from barwise.sources.tables import read_table
-from tests.helpers import bars_frame
 
 
 def _bars(spark, folder) -> dict[str, pd.DataFrame]:
@@ -103,45 +102,32 @@ def test_saved_recurrent_networks_score_like_a_scalar_loop(spark, small_dir):
     assert rows == len(got) > 0
 
 
-def test_pooled_network_learns_its_symbols(spark):
-    # Invented prices: two symbols that swing in opposite phase.
-    waves = {"A": [50 + 10 * math.sin(i / 5) for i in range(160)],
-             "B": [80 - 20 * math.sin(i / 5) for i in range(160)]}
-    bars = bars_frame(spark, waves)
-    day = bars.agg({"trade_date": "max"}).first()[0] - pd.Timedelta(days=40)
-    runs = spark.createDataFrame(
-        [(1, "lstm_pooled", ["A", "B"], 10, 8, 1, 0.0, 40, 16, 0.01, 3, day)],
-        "model_id long, kind string, symbols array<string>, lookback int, hidden_size int, num_layers int, "
-        "dropout double, epochs int, batch_size int, learning_rate double, seed long, test_start date")
-    from barwise.operators.samples import pooled_samples
-    samples = pooled_samples(bars, runs)
-    weights, forecasts = lstm_jobs.lstm_pooled(spark, samples, runs)
-    assert "emb" in {r.name for r in weights.collect()}
-    mean = samples.where("split = 'train'").agg({"label": "avg"}).first()[0]
-    rows = forecasts.collect()
-    assert len(rows) == samples.where("split = 'test'").count() > 0
-    assert sum((r.forecast - r.label) ** 2 for r in rows) < 0.2 * sum((mean - r.label) ** 2 for r in rows)
-    report = lstm_jobs.pooled_report(samples, forecasts).collect()
-    assert {(r.symbol, r.symbol_id) for r in report} == {("A", 0), ("B", 1)}
-
-
-def test_pooled_weights_do_not_depend_on_other_models(spark, monkeypatch):
-    # Invented prices; the second model has more samples than the first.
-    monkeypatch.setattr(lstm_jobs, "SHARD_SAMPLES", 64)
-    bars = bars_frame(spark, {s: [50 + k * math.sin(i / 5) for i in range(120)] for k, s in enumerate("ABCD", 5)})
-    day = bars.agg({"trade_date": "max"}).first()[0] - pd.Timedelta(days=20)
-    runs = spark.createDataFrame(
-        [(1, "lstm_pooled", ["A"], 10, 4, 1, 0.0, 2, 16, 0.01, 3, day),
-         (2, "lstm_pooled", ["A", "B", "C", "D"], 10, 4, 1, 0.0, 1, 16, 0.01, 3, day)],
-        "model_id long, kind string, symbols array<string>, lookback int, hidden_size int, num_layers int, "
-        "dropout double, epochs int, batch_size int, learning_rate double, seed long, test_start date")
-    from barwise.operators.samples import pooled_samples
-
-    def trained(models):
-        weights, _ = lstm_jobs.lstm_pooled(spark, pooled_samples(bars, models), models)
-        return {(r.model_id, r.name): r["values"] for r in weights.collect()}
-
-    alone, together = trained(runs.where("model_id = 1")), trained(runs)
-    assert {mid for mid, _ in together} == {1, 2}
-    for key, values in alone.items():
-        assert together[key] == pytest.approx(values, abs=1e-6)
+def test_market_scan_equals_scoring_by_hand(spark, small_dir):
+    from barwise.models import recurrent as RN
+    from barwise.models.series import windows
+
+    found = {r.symbol: r for r in models.market_scan(spark, small_dir).collect()}
+    runs = read_table(spark, small_dir, "model_runs").toPandas()
+    saved = read_table(spark, small_dir, "network_weights").toPandas()
+    model = runs[runs["model_id"].isin(saved["model_id"])].sort_values(
+        ["trained_at", "model_id"], ascending=[False, True]).iloc[0]
+    tensors = saved[saved["model_id"] == model["model_id"]]
+    network = lstm_jobs.saved_network(tensors["tensor"], tensors["shape"], tensors["values"])
+    bars = market.current_bars(spark, small_dir).toPandas().dropna(subset=["close"])
+    expected = 0
+    for symbol, series in bars.sort_values("trade_date").groupby("symbol"):
+        closes, lookback = series["close"].to_numpy(), int(model["lookback"])
+        if len(closes) <= lookback:
+            assert symbol not in found
+            continue
+        expected += 1
+        low, span = closes.min(), (closes.max() - closes.min()) or 1.0
+        x = (closes - low) / span
+        before, labels = windows(x, lookback)
+        row = found[symbol]
+        assert row.rows == len(labels)
+        assert row.mse == pytest.approx(((RN.predict(*network, before) - labels) ** 2).mean())
+        forecast = RN.predict(*network, x[None, -lookback:])[0] * span + low
+        assert row.forecast == pytest.approx(forecast)
+        assert row.signal == ("buy" if forecast > closes[-1] else "sell")
+    assert expected == len(found) > 0
