@@ -5,16 +5,17 @@
    with k known from the band.  Cutting the hash range into more than k parts leaves
    at least one part in which both sets agree, so each set emits one signature per
    part and linked sets share one.  No link can be missed.
-3. Sets that share a signature meet in the tile of the smallest of them.  Close copies
-   share signatures with many sets and so are in many tiles.  A first pass therefore
-   compares each set in one tile only, cut into blocks that all hold the tile's smallest
-   set: this connects most copies at a cost in proportion to their number.
-4. A second pass visits the tiles whose members are not all connected by then.  Blocks
-   of a tile meet pair by pair, so no task holds it whole; two blocks of its largest
-   connected group never need to.
-5. In a tile, a 1,024-bit parity bitmap per set gives an upper bound of the overlap
-   from one bit count; pairs that pass get an exact intersection of sorted arrays.
-   Pairs that are already connected are skipped.
+3. Sets that share a signature meet in the tile of the smallest of them.  Only their sizes
+   and parity bitmaps travel there.  One bit count bounds the overlap of two sets from above
+   and rules out nearly all that are not similar.
+4. Pairs that pass get an exact intersection of their sorted hash arrays, which are made
+   from the texts of these pairs alone.
+
+Close copies share signatures with many sets and pass in nearly all pairs.  So the tiles are
+visited three times.  First each set is looked at in one tile only, then in all tiles whose
+members are not connected yet; both times only as many pairs are checked as it takes to
+connect what passes.  The last visit checks every pair that passes between groups which are
+still apart.  A large tile is cut into blocks that meet pair by pair, so no task holds it whole.
 
 Texts without words, null texts and null ids link with nothing.
 """
@@ -33,7 +34,7 @@ from barwise.llm.components import connected_components
 from barwise.llm.shingles import mix, set_hash, shingle_set
 
 BAND_GROWTH = 1.4     # upper end of a size band over its lower end
-BITMAP_BITS = 1024
+LEAST_BITS, MOST_BITS = 256, 1 << 20  # of a bitmap; in between, four to eight a shingle
 BLOCK_SETS = 2048     # sets in a block of a tile at most (about, as for the next),
 BLOCK_SHINGLES = 1 << 21  # and their shingles together, which bounds a task's memory
 
@@ -82,21 +83,27 @@ def part_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def shingled(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """(id, n_shingles, set_id) of every row; set_id is null without shingles."""
+    """(id, text_hash, n_shingles, set_id, bitmap) of every row; the last two are null without shingles."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text, width) for text in batch["text"]]
             yield pd.DataFrame({
-                "id": batch["id"], "n_shingles": [len(s) for s in sets],
-                "set_id": pd.array([set_hash(s) if len(s) else None for s in sets], "Int64")})
+                "id": batch["id"], "text_hash": batch["text_hash"], "n_shingles": [len(s) for s in sets],
+                "set_id": pd.array([set_hash(s) if len(s) else None for s in sets], "Int64"),
+                "bitmap": [parity_bitmap(s).tobytes() if len(s) else None for s in sets]})
 
-    chosen = docs.select(F.col(id_col).cast("long").cast("string").alias("id"),
-                         F.col(text_col).alias("text"))
-    return (chosen.mapInPandas(rows, "id string, n_shingles long, set_id long")
+    chosen = docs.select(F.col(id_col).cast("long").cast("string").alias("id"), F.col(text_col).alias("text"),
+                         text_hash(text_col).alias("text_hash"))
+    return (chosen.mapInPandas(rows, "id string, text_hash long, n_shingles long, set_id long, bitmap binary")
             .withColumn("id", F.col("id").cast("long")))
 
 
+def text_hash(text_col: str) -> Column:
+    """Tells rows apart that share an id."""
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
+
+
 def _shared_signatures(docs: DataFrame, text_col: str, width: int, percent: int) -> DataFrame:
     """(center, set_id): the tiles in which sets that share a signature meet."""
 
@@ -130,27 +137,30 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
-    """Bit i tells whether an odd number of the hashes fall on i."""
-    odd = np.bincount((hashes & np.uint64(BITMAP_BITS - 1)).astype(np.int64),
-                      minlength=BITMAP_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+    """Bit i tells whether an odd number of the hashes fall on i.  Longer for larger sets."""
+    bits = min(max(LEAST_BITS, 1 << (4 * len(hashes) - 1).bit_length()), MOST_BITS)
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
 
+def common_width(bitmaps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps folded to the length of the shortest, one per row; parities simply add up."""
+    words = min(map(len, bitmaps))
+    return np.stack([np.bitwise_xor.reduce(b.reshape(-1, words), axis=0) for b in bitmaps])
 
-def linked_in_tile(ids: np.ndarray, blocks: np.ndarray, known: np.ndarray,
-                   sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect what is similar in a tile.
 
-    With two blocks, only pairs across them are compared.  Rows with equal ``known``
-    are connected already.
+def passing_pairs(tile: pd.DataFrame, percent: int, every: bool) -> Iterator[tuple[int, int]]:
+    """Pairs of set ids in a tile that may be similar, by their sizes and bitmaps.
+
+    Rows with equal ``known`` are connected already.  With two blocks, only pairs across them
+    are compared.  Unless ``every`` pair is wanted, those that would connect what earlier
+    pairs connect are left out.
     """
-    sizes = np.array([len(s) for s in sets])
-    order = np.lexsort((ids, sizes))
-    ids, blocks, sizes = ids[order], blocks[order], sizes[order]
-    sets = [sets[i] for i in order]
-    bitmaps = np.stack([parity_bitmap(s) for s in sets])
+    tile = tile.sort_values(["size", "set_id"])
+    ids, blocks, sizes = (tile[c].to_numpy() for c in ("set_id", "block", "size"))
+    bitmaps = common_width([np.frombuffer(b, np.uint64) for b in tile["bitmap"]])
     across = blocks.min() != blocks.max()
-    group = np.unique(known[order], return_inverse=True)[1]
-    links = []
+    group = np.unique(tile["known"].to_numpy(), return_inverse=True)[1]
     for i in range(len(ids) - 1):
         end = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
         others = np.arange(i + 1, end)
@@ -163,43 +173,80 @@ def linked_in_tile(ids: np.ndarray, blocks: np.ndarray, known: np.ndarray,
         total = sizes[others] + sizes[i]
         most = (total - apart) // 2
         for j in others[100 * most >= percent * (total - most)]:
-            if group[j] == group[i]:
-                continue
-            shared = overlap(sets[i], sets[j])
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                links.append((int(ids[i]), int(ids[j])))
-                group[group == group[j]] = group[i]
-    return links
+            if every or group[j] != group[i]:
+                yield int(ids[i]), int(ids[j])
+                if not every:
+                    group[group == group[j]] = group[i]
 
 
-def similar_links(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str, width: int,
-                  percent: int) -> DataFrame:
-    """Links (a, b) between representatives of different sets, enough to connect every
-    pair of at least ``percent`` similarity.  ``sets`` is the result of ``shingled``."""
-    meets = stored(_shared_signatures(docs, text_col, width, percent), "tiles")
-    members = meets.unionByName(meets.select("center", F.col("center").alias("set_id")).distinct())
-    chosen = (sets.filter("set_id is not null and id is not null").groupBy("set_id")
-              .agg(F.min("id").alias("id"))
-              .join(members.select("set_id").distinct(), "set_id", "left_semi"))
+def candidate_pairs(tiles: DataFrame, sketches: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs (a, b) of set ids that may be similar, from every (center, low, high) of ``tiles``."""
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(passing_pairs(tile, percent, every), columns=["a", "b"], dtype="int64")
+
+    return (tiles.join(sketches, "set_id").groupBy("center", "low", "high")
+            .applyInPandas(compare, "a long, b long").distinct())
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, id_col: str, text_col: str,
+                  width: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose sets are similar, by an exact intersection of their hashes."""
+    pairs = stored(pairs, "pairs")
+    wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+    owners = sketches.join(wanted, "set_id").select("set_id", "id")
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingle_set(text, width) for text in batch["text"]]
-            found = [s for s in found if len(s)]
+            found = [s for s in (shingle_set(text, width) for text in batch["text"]) if len(s)]
             yield pd.DataFrame({"set_id": np.array([set_hash(s) for s in found], np.int64),
-                                "size": np.array([len(s) for s in found], np.int64),
                                 "hashes": [s.tobytes() for s in found]})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    contents = (texts.join(chosen.select("id"), "id", "left_semi").select("text")
-                .mapInPandas(hashes, "set_id long, size long, hashes binary"))
-    contents = stored(contents.join(chosen, "set_id").dropDuplicates(["set_id"]), "sets")
+    sets = texts.join(owners.select("id"), "id", "left_semi").select("text").mapInPandas(hashes, "set_id long, hashes binary")
+    # An id may stand for several texts, so the sets are met by their own identity.
+    sets = stored(sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+
+    def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            left, right = ([np.frombuffer(h, np.uint64) for h in batch[c]] for c in ("left", "right"))
+            shared = np.array([overlap(a, b) for a, b in zip(left, right)], np.int64)
+            total = np.array([len(a) + len(b) for a, b in zip(left, right)], np.int64)
+            yield batch.loc[100 * shared >= percent * (total - shared), ["a", "b"]]
 
-    links = stored(_compared(_lowest_tiles(meets, contents.select("set_id", "size")), contents, percent), "first-links")
-    groups = connected_components(links).select(F.col("node").alias("a"), F.col("component").alias("b"))
-    known = contents.select("set_id", "id", "size").join(groups, F.col("id") == F.col("a"), "left").select(
-        "set_id", "size", F.coalesce("b", "id").alias("known"))
-    return groups.unionByName(_compared(_open_tiles(members, known), contents, percent))
+    return (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("left")), "a")
+            .join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("right")), "b")
+            .mapInPandas(exact, "a long, b long"))
+
+
+def similar_links(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str, width: int,
+                  percent: int) -> DataFrame:
+    """(node, component) of every set that is similar to another one, by set id.
+
+    ``sets`` is the result of ``shingled``.
+    """
+    meets = stored(_shared_signatures(docs, text_col, width, percent), "tiles")
+    members = meets.unionByName(meets.select("center", F.col("center").alias("set_id")).distinct())
+    owned = sets.filter("set_id is not null and id is not null").select("set_id", "id", F.col("n_shingles").alias("size"), "bitmap")
+    first = owned.groupBy("set_id").agg(F.min("id").alias("id")).join(members.select("set_id").distinct(), "set_id", "left_semi")
+    sketches = stored(owned.join(first, ["set_id", "id"]).dropDuplicates(["set_id"]), "sketches")
+    sizes, bitmaps = sketches.select("set_id", "size"), sketches.select("set_id", "size", "bitmap")
+
+    def connected(tiles: DataFrame, before: DataFrame | None, every: bool) -> DataFrame:
+        pairs = candidate_pairs(tiles, bitmaps, percent, every)
+        links = similar_pairs(docs, pairs, sketches, id_col, text_col, width, percent)
+        if before is not None:
+            links = links.unionByName(before.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        return connected_components(links)
+
+    def open_tiles(groups: DataFrame) -> DataFrame:
+        known = sizes.join(groups, sizes["set_id"] == groups["node"], "left").select(
+            "set_id", "size", F.coalesce("component", "set_id").alias("known"))
+        return _open_tiles(members, known)
+
+    groups = connected(_lowest_tiles(meets, sizes), None, every=False)
+    groups = connected(open_tiles(groups), groups, every=False)
+    return connected(open_tiles(groups), groups, every=True)
 
 
 def _block_limit() -> Column:
@@ -249,16 +296,25 @@ def _open_tiles(members: DataFrame, known: DataFrame) -> DataFrame:
                     F.greatest("block", "other").alias("high"), "known"))
 
 
-def _compared(tiles: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) found in every (center, low, high) of ``tiles``."""
-
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        links = linked_in_tile(tile["id"].to_numpy(), tile["block"].to_numpy(), tile["known"].to_numpy(),
-                               [np.frombuffer(h, np.uint64) for h in tile["hashes"]], percent)
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+    """(id, text_hash, n_shingles, component_id, first) of every row.
 
-    return (tiles.join(contents.drop("size"), "set_id").groupBy("center", "low", "high")
-            .applyInPandas(compare, "a long, b long"))
+    ``first`` is the smallest (id, text_hash) of the rows that it is connected with; it is
+    null for rows without a group.
+    """
+    ready(docs.sparkSession)
+    sets = stored(shingled(docs, id_col, text_col, width), "shingled")
+    groups = similar_links(docs, sets, id_col, text_col, width, percent)
+    # A set's rows are counted before they meet its group, so many copies are one row here.
+    copies = (sets.filter("set_id is not null and id is not null").groupBy("set_id")
+              .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.count("*").alias("n")))
+    named = (copies.join(groups, F.col("set_id") == F.col("node"), "left").filter("n > 1 or component is not null")
+             .withColumn("component", F.coalesce("component", "set_id")))
+    firsts = named.groupBy("component").agg(F.min("first").alias("first"))
+    named = named.select("set_id", "component").join(firsts, "component").select("set_id", "first")
+    return sets.drop("bitmap").join(named, "set_id", "left").select(
+        "id", "text_hash", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("first.id", "id")).alias("component_id"),
+        F.when(F.col("id").isNotNull(), F.col("first")).alias("first"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -270,34 +326,27 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links, the row's own id included; null ids stay null.  Repeated rows are repeated
     in the result, and columns other than the two named ones are not looked at.
     """
-    ready(docs.sparkSession)
-    sets = stored(shingled(docs, id_col, text_col, width), "shingled")
-    links = similar_links(docs, sets, id_col, text_col, width, percent)
-    groups = connected_components(links)
-    copies = (sets.filter("set_id is not null and id is not null").groupBy("set_id")
-              .agg(F.min("id").alias("node"), F.count("*").alias("n")))
-    named = (copies.join(groups, "node", "left").filter("n > 1 or component is not null")
-             .select("set_id", F.coalesce("component", "node").alias("component")))
-    return sets.join(named, "set_id", "left").select(
-        "id", "n_shingles",
-        F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+    return _grouped(docs, id_col, text_col, width, percent).select("id", "n_shingles", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the smallest id.
 
-    Rows with null ids, and texts without words, are kept.
+    Rows with null ids, and texts without words, are kept.  An id may stand for several
+    texts; each of them is kept or dropped by its own group.
     """
-    groups = stored(near_duplicate_groups(docs, id_col, text_col, width, percent), "groups")
-    owned = groups.filter("id is not null and n_shingles > 0")
-    dropped = owned.filter("id != component_id").select("id").distinct()
-    # An id may stand for several rows: then only one row of its own group stays too.
-    repeated = owned.filter("id = component_id").groupBy("id").count().filter("count > 1").select("id")
-    key = F.col(id_col).cast("long")
-    kept = docs.join(dropped, key == dropped["id"], "left_anti")
+    grouped = stored(_grouped(docs, id_col, text_col, width, percent), "groups").filter("first is not null")
+    own = F.struct("id", "text_hash")
+    dropped = grouped.filter(own != F.col("first")).select("id", "text_hash").distinct()
+    # Rows that are equal in id and text: one of them stays.
+    repeated = grouped.filter(own == F.col("first")).groupBy("id", "text_hash").count().filter("count > 1")
+
+    def matched(rows: DataFrame, by: DataFrame, how: str) -> DataFrame:
+        return rows.join(by, (F.col(id_col).cast("long") == by["id"]) & (text_hash(text_col) == by["text_hash"]), how)
+
+    kept = matched(docs, dropped, "left_anti")
     if repeated.isEmpty():
         return kept
-    single = kept.join(repeated, key == repeated["id"], "left_anti")
-    return single.unionByName(kept.join(repeated, key == repeated["id"], "left_semi")
-                              .dropDuplicates([id_col]))
+    return matched(kept, repeated, "left_anti").unionByName(
+        matched(kept, repeated, "left_semi").dropDuplicates([id_col, text_col]))

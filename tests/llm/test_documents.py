@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,25 @@ def test_tiles_in_many_blocks_lose_no_link(docs, monkeypatch):
     assert {(r.id, r.component_id) for r in near_duplicate_groups(docs).collect()} == whole
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    # Made up for the test: one id on a copy, on a text of its own, and on a repeated row.
+    own, other, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(1, own), (2, own + " more"), (2, other), (3, third), (3, third), (4, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in without_near_duplicates(docs).collect()) == [
+        (1, own), (2, other), (3, third)]
+
+
+def test_bitmaps_bound_the_overlap(spark):
+    rng = np.random.default_rng(1)
+    for size in (1, 50, 300, 5_000):
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.unique(np.concatenate((a[: size // 2], rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64))))
+        x, y = near_duplicates.common_width([near_duplicates.parity_bitmap(v) for v in (a, b)])
+        most = (len(a) + len(b) - int(np.bitwise_count(x ^ y).sum())) // 2
+        assert near_duplicates.overlap(a, b) <= most < near_duplicates.overlap(a, b) + 0.5 * size + 1
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     kept = [r.doc_id for r in without_near_duplicates(docs).collect()]
     groups = near_duplicate_groups(docs).collect()
