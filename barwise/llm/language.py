@@ -22,12 +22,11 @@ from barwise.llm.shingles import mix
 
 NGRAM = 4               # characters, with one blank before and after the text
 SLOTS = 1 << 20         # slots of the filters; each n-gram sets two
-TEXTS_PER_LANGUAGE = 1_500   # texts a fit reads of each language at most (about)
-NGRAMS_PER_LANGUAGE = 60_000  # most frequent typical n-grams that a filter takes
+TEXTS_PER_LANGUAGE = 1_500   # labelled texts that a fit reads of each language (about)
+NGRAMS_PER_LANGUAGE = 60_000  # typical n-grams that a filter takes, the most frequent first
 UNDETERMINED = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = re.compile(r"[\W\d_]+")  # nearly: numerals such as a superscript two pass as words
 
 
 def ngrams(text: str | None) -> np.ndarray:
@@ -36,6 +35,8 @@ def ngrams(text: str | None) -> np.ndarray:
     Empty if the text is null or has no letter.
     """
     letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    if not letters.replace(" ", "").isalpha():
+        letters = " ".join("".join(c if c.isalpha() else " " for c in letters).split())
     if not letters:
         return np.empty(0, np.uint64)
     codes = np.frombuffer(f" {letters} ".ljust(NGRAM).encode("utf-32-le", "surrogatepass"),
@@ -86,27 +87,29 @@ def build_filters(languages: list[str], grams: np.ndarray, owners: np.ndarray) -
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    lang_col: str = "lang") -> LanguageFilters:
+                    lang_col: str = "lang", texts: int | None = TEXTS_PER_LANGUAGE,
+                    most_ngrams: int | None = NGRAMS_PER_LANGUAGE) -> LanguageFilters:
     """Learn the filters from the texts of ``docs`` that have a language.
 
     An n-gram is typical of a language if it is at least half as frequent there as in
     the language where it is most frequent, so related languages share n-grams.  About
-    TEXTS_PER_LANGUAGE whole texts of each language are read, chosen by a hash of the
-    id; the n-grams kept are bounded by NGRAMS_PER_LANGUAGE.  Null ids, texts and
-    languages are left out.
+    ``texts`` whole texts of each language are read, chosen by a hash of the id, and the
+    ``most_ngrams`` most frequent n-grams are kept; None lifts either bound.  Null ids,
+    texts and languages are left out.
     """
     ready(docs.sparkSession)
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.col(lang_col).alias("lang")).filter(
         "id is not null and text is not null and lang is not null")
-    rates = named.groupBy("lang").agg((F.lit(float(TEXTS_PER_LANGUAGE)) / F.count("*")).alias("rate"))
+    share = F.lit(1.0) if texts is None else F.lit(float(texts)) / F.count("*")
+    rates = named.groupBy("lang").agg(share.alias("rate"))
     unit = F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(1 << 30)) / float(1 << 30)
     chosen = named.join(F.broadcast(rates), "lang").filter(unit < F.col("rate"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                found = [ngrams(t) for t in texts]
+            for lang, group in batch.groupby("lang")["text"]:
+                found = [ngrams(t) for t in group]
                 grams, times = np.unique(np.concatenate(found), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "times": times})
 
@@ -117,7 +120,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .withColumn("most", F.max("share").over(of_gram))
                .filter("times >= 3 and share >= 0.5 * most")
                .withColumn("place", F.row_number().over(of_lang.orderBy(F.desc("times"), "gram")))
-               .filter(F.col("place") <= NGRAMS_PER_LANGUAGE).select("lang", "gram").toPandas())
+               .filter("true" if most_ngrams is None else F.col("place") <= most_ngrams).select("lang", "gram").toPandas())
     languages = sorted(typical["lang"].unique())
     owners = typical["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy(np.int64)
     return build_filters(languages, typical["gram"].to_numpy(np.int64).view(np.uint64), owners)

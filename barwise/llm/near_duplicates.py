@@ -199,8 +199,8 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, id_col
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [s for s in (shingle_set(text, width) for text in batch["text"]) if len(s)]
-            yield pd.DataFrame({"set_id": np.array([set_hash(s) for s in found], np.int64),
-                                "hashes": [s.tobytes() for s in found]})
+            if found:
+                yield pd.DataFrame({"set_id": [set_hash(s) for s in found], "hashes": [s.tobytes() for s in found]})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = texts.join(owners.select("id"), "id", "left_semi").select("text").mapInPandas(hashes, "set_id long, hashes binary")

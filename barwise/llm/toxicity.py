@@ -4,6 +4,9 @@ Only some toxic texts are confirmed; everything else is unlabelled, not clean.
 classifiers minimise the non-negative positive-unlabelled risk with the logistic loss:
 the negative risk of the unlabelled texts, less the share that the positives among them
 account for (the class prior), is never allowed below zero.
+
+The texts of a fit stay in Spark, which counts their features.  What reaches the driver is
+the list of telling features and, for each of a bounded number of texts, which of them it has.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.llm.common import ready
+from barwise.llm.common import ready, stored
 
-POSITIVES = 2_000      # confirmed toxic texts a fit reads at most (about; chosen by hash)
-UNLABELLED = 6_000     # unlabelled texts a fit reads at most (about)
-FEATURES = 512         # words and word beginnings a model knows at most
+POSITIVES = 2_000      # confirmed toxic texts that a fit reads (about; chosen by hash)
+UNLABELLED = 6_000     # unlabelled texts that a fit reads (about)
+FEATURES = 512         # words and word beginnings that a model knows
 CLASSIFIERS = 5        # each fitted to its own resampled texts; scores are their mean
 STEPS, RATE, DECAY = 300, 0.05, 1e-4
 BEGINNINGS = (3, 4, 5)  # letters of a word's beginning that count as a feature
@@ -57,32 +60,39 @@ class ToxicityModel:
         return float(np.mean(1 / (1 + np.exp(-np.clip(margins, -30, 30)))))
 
 
-def telling_features(positive: list[str | None], unlabelled: list[str | None],
-                     prior: float) -> dict[str, int]:
+def telling_features(texts: DataFrame, prior: float, most: int | None) -> dict[str, int]:
     """Features more frequent among positives than chance explains, the strongest first.
 
-    The share of a feature among clean texts is that among the unlabelled ones less
-    what the positives in them account for.  The evidence is the log-likelihood ratio
-    of the count among positives, and must exceed the logarithm of the number of
-    features tried.  Only counts are kept, not the features of each text.
+    ``texts`` has text and positive.  The share of a feature among clean texts is that among
+    the unlabelled ones less what the positives in them account for.  The evidence is the
+    log-likelihood ratio of the count among positives, and must exceed the logarithm of the
+    number of features tried.
     """
-    in_positive: Counter = Counter()
-    for text in positive:
-        in_positive.update(text_features(text))
-    tried = len(in_positive)
-    in_positive = Counter({f: n for f, n in in_positive.items() if n >= 2})
-    in_unlabelled: Counter = Counter()
-    for text in unlabelled:
-        in_unlabelled.update(f for f in text_features(text) if f in in_positive)
-    evidence = {}
-    for f, n in in_positive.items():
-        clean = (in_unlabelled[f] / len(unlabelled) - prior * n / len(positive)) / (1 - prior)
-        expected = len(positive) * max(clean, 0.5 / len(unlabelled))
-        if n > 2 * expected:
-            evidence[f] = n * np.log(n / expected) - (n - expected)
-    least = np.log(tried + 1)
-    best = sorted((f for f in evidence if evidence[f] > least), key=lambda f: (-evidence[f], f))
-    return {f: i for i, f in enumerate(best[:FEATURES])}
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = {True: Counter(), False: Counter()}
+            for text, positive in zip(batch["text"], batch["positive"]):
+                found[bool(positive)].update(text_features(text))
+            for positive, counts in found.items():
+                if not counts:
+                    continue
+                yield pd.DataFrame({"feature": list(counts), "positive": positive, "times": list(counts.values())})
+
+    positives, others = texts.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
+    if not positives or not others:
+        return {}
+    counts = (texts.mapInPandas(count, "feature string, positive boolean, times long").groupBy("feature")
+              .agg(F.sum(F.when(F.col("positive"), F.col("times")).otherwise(0)).cast("double").alias("n"),
+                   F.sum(F.when(F.col("positive"), 0).otherwise(F.col("times"))).alias("rest")).filter("n > 0"))
+    counts = stored(counts, "features")
+    clean = (F.col("rest") / others - prior * F.col("n") / positives) / (1 - prior)
+    expected = positives * F.greatest(clean, F.lit(0.5 / others))
+    evidence = F.col("n") * F.ln(F.col("n") / F.col("expected")) - (F.col("n") - F.col("expected"))
+    best = (counts.filter("n >= 2").withColumn("expected", expected).filter("n > 2 * expected")
+            .withColumn("evidence", evidence).filter(F.col("evidence") > float(np.log(counts.count() + 1)))
+            .orderBy(F.desc("evidence"), "feature"))
+    return {r.feature: i for i, r in enumerate((best if most is None else best.limit(most)).select("feature").collect())}
 
 
 def fit_classifier(x: np.ndarray, positive: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
@@ -120,49 +130,64 @@ def fit_classifier(x: np.ndarray, positive: np.ndarray, prior: float) -> tuple[n
     return weights[:-1], bias
 
 
-def fit_model(positive: list[str | None], unlabelled: list[str | None], prior: float,
+def fit_model(columns: dict[str, int], known: list[np.ndarray], positive: np.ndarray, prior: float,
               seed: int = 7) -> ToxicityModel:
-    """Fit the classifiers.  Without positives or unlabelled texts, all scores are the prior."""
+    """Fit the classifiers to texts with the ``known`` column numbers.
+
+    Without telling features, all scores are the prior.
+    """
     prior = min(max(prior, 1e-4), 0.9)
-    level = np.log(prior / (1 - prior))
-    columns = telling_features(positive, unlabelled, prior) if positive and unlabelled else {}
     if not columns:
-        return ToxicityModel({}, np.zeros((1, 0)), np.array([level]))
-    x = np.zeros((len(positive) + len(unlabelled), len(columns)), np.float32)
-    for i, text in enumerate(positive + unlabelled):
-        x[i, [columns[f] for f in text_features(text) if f in columns]] = 1
-    rng = np.random.default_rng(seed)
+        return ToxicityModel({}, np.zeros((1, 0)), np.array([np.log(prior / (1 - prior))]))
+    x = np.zeros((len(known), len(columns)), np.float32)
+    for row, found in zip(x, known):
+        row[found] = 1
+    rng, (marked, others) = np.random.default_rng(seed), (np.flatnonzero(positive), np.flatnonzero(~positive))
     fits = []
     for _ in range(CLASSIFIERS):
-        rows = np.concatenate((rng.integers(0, len(positive), len(positive)),
-                               len(positive) + rng.integers(0, len(unlabelled), len(unlabelled))))
-        fits.append(fit_classifier(x[rows], rows < len(positive), prior))
+        rows = np.concatenate((rng.choice(marked, len(marked)), rng.choice(others, len(others))))
+        fits.append(fit_classifier(x[rows], positive[rows], prior))
     return ToxicityModel(columns, np.stack([w for w, _ in fits]), np.array([b for _, b in fits]))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "toxic", positives: int | None = POSITIVES, unlabelled: int | None = UNLABELLED,
+                   features: int | None = FEATURES) -> ToxicityModel:
     """Fit a model to the labelled part of ``docs``.
 
     ``labels`` holds 1 for confirmed toxic ids; other labels only help to estimate the
-    class prior, the share of 1 among all labels.  The texts read are chosen by a hash
-    of their id, about POSITIVES and UNLABELLED of them at most, however many there are.
-    Ids labelled more than once count as toxic if any label says so; null ids and
-    labels are ignored.
+    class prior, the share of 1 among all labels.  A fit reads about ``positives`` confirmed and
+    ``unlabelled`` other texts, chosen by a hash of their id, and keeps the ``features`` most
+    telling features; None lifts a bound.  Ids labelled more than once count as toxic if any
+    label says so; null ids and labels are ignored.
     """
     ready(docs.sparkSession)
     marked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
               .filter("id is not null and label is not null")
               .groupBy("id").agg(F.max("label").alias("label")))
     total, toxic = marked.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    prior = min(max(toxic / total if total else 0.0, 1e-4), 0.9)
     rows = docs.select(F.col(id_col).alias("id")).count()
     unit = F.pmod(F.xxhash64(F.lit(11), "id"), F.lit(1 << 30)) / float(1 << 30)
+
+    def share(most: int | None, of: int) -> float:
+        return 2.0 if most is None else most / max(of, 1)
+
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    chosen = marked.filter((F.col("label") == 1) & (unit < POSITIVES / max(toxic, 1)))
-    confirmed = texts.join(F.broadcast(chosen), "id").select("text")  # about POSITIVES ids
-    anything = texts.filter(unit < UNLABELLED / max(rows, 1)).select("text")
-    read = [[r.text for r in part.collect()] for part in (confirmed, anything)]
-    return fit_model(read[0], read[1], toxic / total if total else 0.0)
+    chosen = marked.filter((F.col("label") == 1) & (unit < share(positives, toxic))).select("id")
+    read = stored(texts.join(chosen, "id").withColumn("positive", F.lit(True)).unionByName(
+        texts.filter(unit < share(unlabelled, rows)).withColumn("positive", F.lit(False))), "examples")
+    columns = telling_features(read, prior, features)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "positive": batch["positive"], "known": [
+                sorted(columns[f] for f in text_features(t) if f in columns) for t in batch["text"]]})
+
+    # Short lists of numbers for the bounded sample, in an order that repeats.
+    found = (read.withColumn("id", F.xxhash64("id")).mapInPandas(find, "id long, positive boolean, known array<int>")
+             .orderBy("positive", "id", "known").select("positive", "known").collect() if columns else [])
+    return fit_model(columns, [np.array(r.known, np.int64) for r in found], np.array([r.positive for r in found], bool), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barwise.llm import near_duplicates
 from barwise.llm.fingerprints import (containment, distinct_shingles, merged_sketch, resemblance,
                                       shingle_sketch, with_next_text)
-from barwise.llm.language import identify_language, learn_languages
+from barwise.llm.language import identify_language, learn_languages, ngrams
 from barwise.llm.licences import TEMPLATES, licence_passages
 from barwise.llm.mixing import WORD_PATTERN, mix_sources, mixed_texts, permuted, word_count
 from barwise.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -225,13 +225,23 @@ def test_languages_and_undetermined_texts(spark):
     new = frame.filter("doc_id >= 60").withColumn("score", F.lit("kept"))
     assert all(r.lang == r.lang_pred and r.score == "kept"
                for r in identify_language(new, filters, score_col="share").collect())
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "日本")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "日本"), (5, "½ ² ①")], "doc_id long, text string")
     got = {r.doc_id: r.lang_pred for r in identify_language(odd, filters).collect()}
-    assert [got[i] for i in (1, 2, 3)] == ["und"] * 3 and got[4] in ("aa", "vv")
+    assert [got[i] for i in (1, 2, 3, 5)] == ["und"] * 4 and got[4] in ("aa", "vv")
     nothing = learn_languages(frame.filter("doc_id < 0"))
     assert {r.lang_pred for r in identify_language(new, nothing, score_col="share").collect()} == {"und"}
 
 
+def test_ngrams_equal_plain_windows_of_letters():
+    for text in ("Ab c", "ÉtÉ, été!", "x2²y½", "a", "  \n", "日本 語"):
+        letters = " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
+        padded = f" {letters} ".ljust(4)
+        plain = [padded[i:i + 4] for i in range(len(padded) - 3)] if letters else []
+        found = ngrams(text).tolist()
+        assert len(found) == len(plain)
+        assert len(set(zip(found, plain))) == len(set(found)) == len(set(plain))
+
+
 def test_toxicity_is_learned_from_positives_and_unlabelled_texts(spark):
     # Made up: "zork" and words that begin with "grmbl" stand for insults.
     rng = random.Random(2)
@@ -248,7 +258,7 @@ def test_toxicity_is_learned_from_positives_and_unlabelled_texts(spark):
     right = sum((r.score >= 0.3) == bool(r.toxic) for r in scored)
     assert right >= 0.97 * len(scored)
     assert 0 <= model.score(None) == model.score("") < 0.3
-    assert fit_model([], [], 0.1).score("x") == pytest.approx(0.1)
+    assert fit_model({}, [], np.empty(0, bool), 0.1).score("x") == pytest.approx(0.1)
 
 
 def test_empty_tables(spark, docs):
