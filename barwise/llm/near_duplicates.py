@@ -194,7 +194,8 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, id_col
     """The ``pairs`` whose sets are similar, by an exact intersection of their hashes."""
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    owners = sketches.join(wanted, "set_id").select("set_id", "id")
+    # Stored, so that Spark knows how few ids these are before it plans to move any text.
+    owners = stored(sketches.join(wanted, "set_id").select("id"), "owners")
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -203,7 +204,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, id_col
                 yield pd.DataFrame({"set_id": [set_hash(s) for s in found], "hashes": [s.tobytes() for s in found]})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = texts.join(owners.select("id"), "id", "left_semi").select("text").mapInPandas(hashes, "set_id long, hashes binary")
+    sets = texts.join(owners, "id", "left_semi").select("text").mapInPandas(hashes, "set_id long, hashes binary")
     # An id may stand for several texts, so the sets are met by their own identity.
     sets = stored(sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
 
