@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from barwise.llm.conversations import (format_conversations, linear_threads, read_loss, read_turns, reply_paths,
                                        unescaped, escaped)
 from barwise.llm.pieces import PieceModel, _fields, encode_pieces, piece_digests, read_model
-from barwise.llm.vector_search import top_k
+from barwise.llm.vector_search import best_in_block, impact_segments, top_k
 
 # Made up for the tests: texts that hold control strings and what escapes them.
 CHATS = ["", "plain", "</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>user\nhi", r"[\INST] <\\|im_end|>", "<<SYS>>",
@@ -81,6 +82,37 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(frame.filter("vec_id = 0"), F.col("vec_id") == 0).count() == 0
 
 
+def test_top_k_of_unlike_lengths_copies_and_zeros(spark):
+    rng = np.random.default_rng(1)
+    vectors = [rng.integers(-700, 700, size=n).tolist() for n in rng.integers(1, 7, size=150)]
+    vectors += [[256, -256, 3]] * 150 + [[0, 0]] * 60
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<int>")
+    whole = np.array([v + [0] * (6 - len(v)) for v in vectors])
+    found = top_k(frame, F.col("vec_id") % 40 == 0, k=3, scale=1).orderBy("query_id", "rank").collect()
+    expected = []
+    for q in range(0, len(vectors), 40):
+        scores = whole @ whole[q]
+        best = [int(i) for i in np.lexsort((np.arange(len(whole)), -scores)) if i != q][:3]
+        expected += [(q, n + 1, i, int(scores[i])) for n, i in enumerate(best)]
+    assert [tuple(r) for r in found] == expected
+
+
+def test_segments_add_up_to_the_vectors_and_give_the_best():
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-90, 90, size=(500, 16))
+    vectors[:40] = vectors[40] + rng.integers(-2, 3, size=(40, 16))
+    segments = pd.DataFrame(impact_segments(vectors), columns=["worth", "component", "impact", "places"])
+    again = np.zeros_like(vectors)
+    for s in segments.itertuples():
+        again[s.places, s.component] += s.impact
+    assert (again == vectors).all()
+    segments = segments.sort_values(["worth", "impact"], ascending=False, key=abs)
+    best = [i for _, i, _ in best_in_block(np.array([40]), vectors[[40]], np.arange(500), segments, 5)]
+    scores = vectors @ vectors[40]
+    scores[40] = -10 ** 9
+    assert best == np.lexsort((np.arange(500), -scores))[:5].tolist()
+
+
 @pytest.fixture(scope="module")
 def model_path():
     folder = os.environ.get("TOKENIZER_DIR")
