@@ -4,16 +4,18 @@ The words of a source form one stream, cut into blocks of fixed length.  A sourc
 is to give more words than it has is passed more than once.  In each pass the blocks
 are visited in the order of a pseudorandom permutation of their indexes, and each slot
 falls into an output shard at random, so the source counts of a shard follow a
-multinomial draw while every source's total stays exact.  Only built-in DataFrame
-functions are used.
+multinomial draw while every source's total stays exact.  Slots and texts meet by the
+index of their block.  Only built-in DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.llm.common import ready
+from barwise.llm.common import ready, stored
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # A word with the white space after it, and before it at the start of the text.
@@ -22,7 +24,6 @@ WEIGHTS = (1, 2, 3)     # of the sources in order, repeating
 MOST = 3                # times a source's own size that it gives at most
 BLOCK_WORDS = 64        # short, so that small sources meet their targets too
 SHARDS = 64
-LOTS = 1_024            # parts of each source that are numbered on their own
 SLOTS_PER_TASK_ROW = 4_096
 ROUNDS = 12             # of the permutation
 
@@ -87,7 +88,9 @@ def placed_rows(rows: DataFrame, weights: tuple[int, ...], most: int, seed: int)
     ``rows`` has source (a name), size (words) and key; added are lot, nth (which tell
     repeated rows apart within a source), start, source_no, source_size and target.
     """
-    rows = rows.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(LOTS)).cast("int"))
+    # Neither the lots of a source nor the rows of a lot grow faster than the root of the table.
+    lots = max(1, math.isqrt(rows.count()))
+    rows = rows.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(lots)).cast("int"))
     # Sums per lot first: a source may hold most rows, but never its lots.
     lots = rows.groupBy("source", "lot").agg(F.sum("size").alias("lot_size"))
     ahead = F.sum("lot_size").over(Window.partitionBy("source").orderBy("lot"))
@@ -105,6 +108,35 @@ def placed_rows(rows: DataFrame, weights: tuple[int, ...], most: int, seed: int)
             .withColumn("start", F.col("lot_start") + F.col("before"))), sources
 
 
+def drawn_slots(sources: DataFrame, block_words: int, shards: int, seed: int) -> DataFrame:
+    """The slots of every source, as many passes over its blocks as its target needs.
+
+    Returns source_no, source_size, wanted (the target in whole words), pass, turn (place of
+    the slot in its pass), block (the index that the permutation of the pass puts there),
+    shard and place (order within the shard).  The last pass may offer more than is wanted.
+    """
+    quotas = (sources.filter("source_size > 0")
+              .withColumn("blocks", F.ceil(F.col("source_size") / F.lit(block_words)))
+              .withColumn("wanted", F.round("target").cast("long"))
+              .withColumn("slots", F.ceil(F.col("wanted") / F.col("source_size")) * F.col("blocks"))
+              .filter("slots > 0"))
+    chunk = F.lit(SLOTS_PER_TASK_ROW)
+    # A stated number of partitions stays: few rows here become very many below.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (quotas.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / chunk))))
+            .repartition(tasks, "source_no", "chunk")
+            .withColumn("slot", F.explode(F.sequence(
+                F.col("chunk") * chunk, F.least(F.col("slots"), (F.col("chunk") + 1) * chunk) - 1)))
+            .withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
+            .withColumn("turn", F.col("slot") - F.col("pass") * F.col("blocks"))
+            .select("source_no", "source_size", "wanted", "pass", "turn",
+                    permuted(F.col("turn"), F.col("blocks"), F.lit(seed), F.col("source_no"),
+                             F.col("pass")).alias("block"),
+                    F.pmod(F.xxhash64(F.lit(seed + 2), "source_no", "slot"), F.lit(shards))
+                    .cast("int").alias("shard"),
+                    F.xxhash64(F.lit(seed + 3), "source_no", "slot").alias("place")))
+
+
 def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
                 weights: tuple[int, ...] = WEIGHTS, most: int = MOST,
                 block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 1) -> DataFrame:
@@ -127,35 +159,12 @@ def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
                         F.floor((F.col("start") + F.col("size") - 1) / block))
     pieces = (placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, blocks)))
               .select("row", "source_no", "lot", "nth", "size", "source_size", "target", "start", "block"))
-
-    # Whole passes give every word once; the rest of the target fills further slots.
-    count = F.ceil(F.col("source_size") / block)
-    quotas = (sources.filter("source_size > 0")
-              .withColumn("blocks", count)
-              .withColumn("wanted", F.round("target").cast("long"))
-              .withColumn("passes", F.floor(F.col("wanted") / F.col("source_size")))
-              .withColumn("rest", F.col("wanted") - F.col("passes") * F.col("source_size"))
-              .withColumn("slots", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / block))
-              .filter("slots > 0"))
-    chunk = F.lit(SLOTS_PER_TASK_ROW)
-    # A stated number of partitions stays: few rows here become very many below.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = (quotas.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / chunk))))
-             .repartition(tasks, "source_no", "chunk")
-             .withColumn("slot", F.explode(F.sequence(
-                 F.col("chunk") * chunk, F.least(F.col("slots"), (F.col("chunk") + 1) * chunk) - 1)))
-             .withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
-             .withColumn("nth_slot", F.col("slot") - F.col("pass") * F.col("blocks"))
-             .select("source_no", "pass",
-                     permuted(F.col("nth_slot"), F.col("blocks"), F.lit(seed), F.col("source_no"),
-                              F.col("pass")).alias("block"),
-                     # The last slot of the rest may take only a part of its block.
-                     F.when(F.col("pass") == F.col("passes"),
-                            F.least(block, F.col("rest") - F.col("nth_slot") * block))
-                     .otherwise(block).alias("room"),
-                     F.pmod(F.xxhash64(F.lit(seed + 2), "source_no", "slot"), F.lit(shards))
-                     .cast("int").alias("shard"),
-                     F.xxhash64(F.lit(seed + 3), "source_no", "slot").alias("place")))
+    # Whole passes give every word once; in the last one the slots give what is left of the
+    # target, and the last of them may take only a part of its block.
+    left = F.col("wanted") - F.col("pass") * F.col("source_size")
+    room = F.when(left >= F.col("source_size"), block).otherwise(F.least(block, left - F.col("turn") * block))
+    slots = (drawn_slots(sources, block_words, shards, seed).withColumn("room", room).filter("room > 0")
+             .select("source_no", "block", "room", "pass", "shard", "place"))
     # First word of the row in the block, and the one after its last.
     begin = F.greatest(F.col("start"), F.col("block") * block)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block + F.col("room"))
@@ -167,33 +176,49 @@ def mix_sources(docs: DataFrame, size_col: str, source_col: str, key_col: str,
         F.when(taken, F.col("place")).alias("place"))
 
 
+def _filled_slots(placed: DataFrame, slots: DataFrame) -> DataFrame:
+    """The slots whose blocks hold the start of a document, until the target is met.
+
+    Added are head (start of the block's first document) and left (words that the target
+    still wants when the slot's turn comes).
+    """
+    heads = placed.groupBy("source_no", "block").agg(F.min("start").alias("head"), F.sum("size").alias("words"))
+    filled = stored(slots.join(heads, ["source_no", "block"]).withColumn(
+        "chunk", F.floor(F.col("turn") / F.lit(SLOTS_PER_TASK_ROW))), "slots")
+    # Running sums over chunks first, then within each: a source may have very many slots.
+    earlier = Window.partitionBy("source_no", "pass").orderBy("chunk")
+    chunks = filled.groupBy("source_no", "pass", "chunk").agg(F.sum("words").alias("sum")).select(
+        "source_no", "pass", "chunk", (F.sum("sum").over(earlier) - F.col("sum")).alias("chunk_start"))
+    in_chunk = Window.partitionBy("source_no", "pass", "chunk").orderBy("turn")
+    given = F.col("chunk_start") + F.sum("words").over(in_chunk) - F.col("words")
+    return (filled.join(chunks, ["source_no", "pass", "chunk"])
+            .withColumn("left", F.col("wanted") - F.col("pass") * F.col("source_size") - given)
+            .filter("left > 0").select("source_no", "block", "pass", "shard", "place", "head", "left"))
+
+
 def mixed_texts(docs: DataFrame, text_col: str = "text", source_col: str = "source",
                 key_col: str = "doc_id", weights: tuple[int, ...] = WEIGHTS, most: int = MOST,
                 block_words: int = 1_024, shards: int = SHARDS, seed: int = 1) -> DataFrame:
     """The mix as whole texts, with the columns of ``docs``, in the order of the drawn shards.
 
-    Every pass over a source gives each of its documents once and whole, so a document
-    passed twice appears twice.  The last pass stops at the target: only the document
-    that lies across it is cut, white space between words kept.  The documents of a
-    source are in pseudorandom order, so those before the end are a random choice.
-    Documents that start in the same block of words stay together; the blocks are dealt
-    to shards at random.  Rows are sorted by shard and by place in it.
+    The slots are those of ``mix_sources``, but a slot gives the whole documents that start
+    in its block.  Every pass over a source gives each of its documents once, so a document
+    passed twice appears twice.  The last pass stops at the target: only the document that
+    lies across it is cut, white space between words kept.  Rows are sorted by shard and by
+    place in it.  Texts without words are left out; null sources are one source.
     """
     ready(docs.sparkSession)
     others = [c for c in docs.columns if c != text_col]
-    placed, _ = placed_rows(docs.select(
+    placed, sources = placed_rows(docs.select(
         F.struct(*others).alias("row"), F.col(text_col).alias("text"),
         source_name(F.col(source_col)).alias("source"), word_count(F.col(text_col)).alias("size"),
         F.col(key_col).alias("key")), weights, most, seed)
-    # Words from the start of the document to the end of the target, in the first pass.
-    ahead = F.round("target").cast("long") - F.col("start")
-    last = F.floor((ahead - 1) / F.col("source_size"))
-    slot = (F.col("source_no"), F.col("pass"), F.floor(F.col("start") / F.lit(block_words)))
-    taken = (placed.filter((F.col("size") > 0) & (ahead > 0))
-             .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-             .withColumn("words", F.least("size", ahead - F.col("pass") * F.col("source_size")))
-             .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 2), *slot), F.lit(shards)))
-             .withColumn("place", F.xxhash64(F.lit(seed + 3), *slot)))
+    placed = placed.filter("size > 0").withColumn("block", F.floor(F.col("start") / F.lit(block_words)))
+    slots = _filled_slots(placed, drawn_slots(sources, block_words, shards, seed))
+    ahead = F.col("left") - (F.col("start") - F.col("head"))
+    taken = (placed.select("row", "text", "size", "source_no", "start", "block")
+             .join(slots, ["source_no", "block"])
+             .withColumn("words", F.least(F.col("size"), ahead)).filter("words > 0"))
     text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(
         F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(1)), F.lit(1), F.col("words").cast("int")), ""))
     return taken.orderBy("shard", "place", "source_no", "pass", "start").select(

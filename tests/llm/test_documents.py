@@ -170,6 +170,22 @@ def test_only_the_last_document_of_a_target_is_cut(spark):
     assert len({r.source for r in rows[:60]}) == 3
 
 
+def test_a_small_source_is_given_three_times_at_most(spark):
+    # Repeated rows and a source that its weight would let give far more than it has.
+    rows = [(i // 2, "one two three four five", "a") for i in range(400)]
+    rows += [(1000 + i, f"six seven {i}", "b") for i in range(7)] + [(None, None, "b"), (5, "", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = mixed_texts(frame, block_words=8).toPandas()
+    assert texts[texts["source"] == "b"]["doc_id"].value_counts().to_dict() == {1000 + i: 3 for i in range(7)}
+    given = texts[texts["source"] == "a"]["text"].str.split().str.len()
+    assert given.sum() == 2021 - 3 * 21
+    assert (given < 5).sum() <= 1
+    sized = frame.withColumn("size", word_count(F.col("text")))
+    runs = mix_sources(sized, "size", "source", "doc_id", block_words=8).toPandas()
+    assert runs["row_key"].map(lambda key: tuple(key.values())).nunique() == len(rows)
+    assert runs.groupby(runs["row"].map(lambda r: r["source"]))["words"].sum().to_dict() == {"a": 1958, "b": 63}
+
+
 def test_fingerprints(docs):
     rows = with_next_text(docs).select("*", resemblance(F.col("sketch"), F.col("next_sketch")).alias("near"),
                                        distinct_shingles(F.col("sketch")).alias("n"),
