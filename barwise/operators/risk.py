@@ -103,8 +103,11 @@ def index_beta(bars: DataFrame, index: str) -> DataFrame:
     def varies(c: str) -> Column:
         return F.min(c) < F.max(c)
 
+    # Not F.corr: it divides by zero for a constant return, whatever condition stands around it.
+    correlation = ratio(F.covar_pop("r", "m"), F.stddev_pop("r") * F.stddev_pop("m"))
+
     return (pairs.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("days"),
         F.when(varies("m"), ratio(F.covar_pop("r", "m"), F.var_pop("m"))).alias("beta"),
-        F.when(varies("m") & varies("r"), F.corr("r", "m")).alias("correlation"))
+        F.when(varies("m") & varies("r"), correlation).alias("correlation"))
         .where(F.col("days") >= 2))

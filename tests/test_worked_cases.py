@@ -157,3 +157,12 @@ def test_missing_bar_uses_last_positive_close(spark):
     got = L.ledger(actions, runs, B.current_bars(zero)).orderBy("step").collect()
     assert [r.price for r in got] == [10.0, 10.0, 10.0, 8.0]
     assert not any(math.isnan(r.asset) for r in got)
+
+
+def test_beta_of_a_constant_symbol(spark):
+    bars = bars_frame(spark, {"INDEX": [10.0, 11.0, 10.0, 12.0], "SAME": [20.0, 22.0, 20.0, 24.0], "FLAT": [5.0] * 4})
+    got = {r.symbol: r for r in R.index_beta(bars, "INDEX").collect()}
+    assert (got["FLAT"].days, got["FLAT"].beta, got["FLAT"].correlation) == (3, 0.0, None)
+    assert (got["SAME"].beta, got["SAME"].correlation) == (pytest.approx(1.0), pytest.approx(1.0))
+    against_flat = R.index_beta(bars, "FLAT").collect()
+    assert [(r.beta, r.correlation) for r in against_flat] == [(None, None)] * 2
