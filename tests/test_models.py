@@ -294,3 +294,13 @@ def test_lstm_forward_matches_scalar_loop():
         rows = RN.to_rows(params)
         back = RN.from_rows([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows])
         assert np.array_equal(RN.predict(spec, back, x, sym), got)
+
+
+def test_models_are_spread_however_few_their_bytes(spark):
+    from barwise.models.series import model_series
+
+    bars = B.current_bars(bars_frame(spark, {s: [10.0 + i for i in range(30)] for s in "ABCDEFGH"}))
+    runs = _model_runs(spark, [_run(i, "lstm", s, 5, hidden=4, layers=2, dropout=0.0, epochs=1, lr=0.01)
+                               for i, s in enumerate("ABCDEFGH")])
+    parts = model_series(bars, runs, ["lstm"]).groupBy(F.spark_partition_id()).agg(F.count_distinct("model_id").alias("models"))
+    assert parts.count() >= 4
