@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from barwise.models import linear as LIN
@@ -91,3 +92,20 @@ def test_classifier_without_or_with_one_kind_of_samples(spark):
     scores = [r.score for r in PD.classify(samples, PD.fit_classifier(spark, samples)).collect()]
     assert all(s < -0.5 for s in scores)
     assert {r.score for r in PD.classify(samples, PD.fit_classifier(spark, samples.limit(0))).collect()} == {0.0}
+
+
+def test_sums_hold_one_number_per_landmark_and_equal_differences():
+    # Invented samples, more than one block of them.
+    rng = np.random.default_rng(6)
+    x, points, weights = rng.normal(size=(PD.BLOCK + 50, 5)), rng.normal(size=(7, 5)), rng.normal(size=8)
+    rows = pd.DataFrame({"features": list(x), "target": rng.integers(0, 2, len(x))})
+
+    def sums(at):
+        found = PD._loss_sums(at, 0.5, points, 0.3)(rows)
+        return found[0], found[1:9], found[9:].reshape(8, 8)
+
+    _, slope, curve = sums(weights)
+    for i, step in enumerate(1e-6 * np.eye(8)):
+        up, down = sums(weights + step), sums(weights - step)
+        assert slope[i] == pytest.approx((up[0] - down[0]) / 2e-6, rel=1e-4, abs=1e-3)
+        assert np.abs(curve[i] - (up[1] - down[1]) / 2e-6).max() < 0.02 * np.abs(curve).max()
