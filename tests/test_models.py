@@ -99,6 +99,19 @@ def test_lstm_learns_a_sine_wave():
     assert RN.mse(spec, params, x, y) < before / 50
 
 
+def test_head_brings_a_new_network_near_its_data():
+    wave = (0.5 + 0.4 * np.sin(np.arange(400) / 6)).astype("f4")
+    x, y = windows(wave, 20)
+    spec = RN.LSTMSpec(hidden_size=12)
+    plain, headed = (RN.single(RN.init_params(spec, 2)) for _ in range(2))
+    RN.fit_head(spec, headed, x, y)
+    assert RN.mse(spec, headed, x, y) < 0.01 * y.var() < RN.mse(spec, plain, x, y)
+    assert all((headed[k] == plain[k]).all() for k in plain if k not in ("wy", "by"))
+    begun = RN.mse(spec, headed, x, y)
+    RN.train_full_batch(spec, headed, x, y, 50)
+    assert RN.mse(spec, headed, x, y) < begun
+
+
 def test_lstm_jobs_run_per_model(spark):
     from barwise.models import lstm_jobs as LJ
 
