@@ -64,6 +64,16 @@ def test_weights_do_not_depend_on_other_networks(spark, monkeypatch):
     assert together["1"][0] == pytest.approx(alone["1"][0], abs=1e-5)
 
 
+@pytest.mark.parametrize("most", [2, 5])
+def test_a_network_with_few_samples_needs_no_step_per_round(spark, monkeypatch, most):
+    steps, stored = [], rounds.stored
+    monkeypatch.setattr(rounds, "stored", lambda df, name: steps.append(name) or stored(df, name))
+    bars = waves(spark, "ABCD", 120)
+    runs = spark.createDataFrame([(1, "lstm_pooled", ["A", "B", "C", "D"], 10, 4, 1, 0.0, most, 16, 0.001, 3, None)], RUNS_SCHEMA)
+    assert len(SN.train_pooled(pooled_samples(bars, runs), runs).first()["losses"]) == most
+    assert steps.count("state") == 2  # the untrained and the trained network
+
+
 def test_fine_tuning_goes_on_from_the_optimisers_state(spark, monkeypatch):
     monkeypatch.setattr(SN, "SOURCE_ROUNDS", 6)
     monkeypatch.setattr(SN, "TARGET_ROUNDS", 2)
