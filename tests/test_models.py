@@ -171,6 +171,9 @@ def test_fitted_q_equals_one_iteration_after_another(spark, monkeypatch):
     found = P.fit_q(spark, data, gamma=0.9)
     assert np.array(found["all_in"]) == pytest.approx(theta, rel=1e-8)
     assert len(passes) < iterations / 2
+    passes.clear()
+    P.fit_q(spark, data, iterations=1)
+    assert len(passes) == 1  # before the first iteration all actions are equally good, which takes no look
 
 
 def test_choices_count_the_first_of_equally_good_actions():
