@@ -66,6 +66,7 @@ def test_weights_do_not_depend_on_other_networks(spark, monkeypatch):
 
 @pytest.mark.parametrize("most", [2, 5])
 def test_a_network_with_few_samples_needs_no_step_per_round(spark, monkeypatch, most):
+    monkeypatch.setattr(rounds, "SHARD_SAMPLES", 1000)
     steps, stored = [], rounds.stored
     monkeypatch.setattr(rounds, "stored", lambda df, name: steps.append(name) or stored(df, name))
     bars = waves(spark, "ABCD", 120)
