@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from barwise.models import lstm_jobs
+from barwise.models import value_networks as VN
 from barwise.plans import agents, market, models
 from barwise.sources.tables import read_table
 
@@ -63,6 +64,13 @@ def test_runs_follow_their_networks(spark, small_dir):
             assert row.asset == pytest.approx(cash + shares * row.price)
 
 
+def test_a_network_travels_once_a_run(spark, small_dir, monkeypatch):
+    given, steps = [], VN.episode_steps
+    monkeypatch.setattr(VN, "episode_steps", lambda runs, bars: given.extend(runs.columns) or steps(runs, bars))
+    agents.greedy_policy_ledger(spark, small_dir)
+    assert given and not [c for c in given if c.startswith("layer_")]
+
+
 def _logistic(v):
     return 1 / (1 + math.exp(-v))
 
