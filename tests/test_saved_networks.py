@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barwise.models import lstm_jobs
 from barwise.models import value_networks as VN
@@ -71,6 +73,36 @@ def test_a_network_travels_once_a_run(spark, small_dir, monkeypatch):
     assert given and not [c for c in given if c.startswith("layer_")]
 
 
+def test_errors_follow_each_runs_network(spark, capsys):
+    # Invented networks and transitions; run 3 has no network, run 4 no transitions.
+    rng = np.random.default_rng(2)
+    layers = spark.createDataFrame(
+        [(run, n, rng.normal(size=width * size).tolist(), rng.normal(size=size).tolist())
+         for run, first in ((1, 6), (2, 2), (4, 2)) for n, (width, size) in enumerate(((first, 8), (8, 8), (8, 3)))],
+        "run_id long, layer int, weights array<double>, bias array<double>")
+    rows = [(env, run, step, rng.normal(size=width).tolist(), action, 1.5, rng.normal(size=width).tolist(), step == 3)
+            for run, env, width in ((1, "unit_share", 6), (2, "all_in", 2), (3, "all_in", 2))
+            for step, action in enumerate(("buy", "sell", "hold", "buy"))]
+    rows[1][3][0] = rows[6][6][1] = None
+    steps = spark.createDataFrame(rows, "env string, run_id long, step int, state array<double>, action string, "
+                                        "reward double, next_state array<double>, done boolean")
+    networks = VN.run_networks(layers)
+    errors = VN.td_errors(steps, networks, 0.5)
+    found = {(r.run_id, r.step): r for r in errors.collect()}
+    valued = steps.join(networks, "run_id").withColumns(
+        {"own": VN.action_values(F.col("state")), "ahead": VN.action_values(F.col("next_state"))}).collect()
+    assert len(found) == len(valued) == 8
+    for r in valued:
+        row = found[r.run_id, r.step]
+        value = None if r.own is None else r.own[VN.OUTPUTS[r.env].index(r.action)]
+        target = 1.5 if r.done else None if r.ahead is None else 1.5 + 0.5 * max(r.ahead)
+        assert (row.value, row.target) == (value and pytest.approx(value), target and pytest.approx(target))
+        assert (row.squared_error is None) == (value is None or target is None)
+    capsys.readouterr()
+    errors.explain()
+    assert "Join" not in capsys.readouterr().out  # no copy of a network beside every transition
+
+
 def _logistic(v):
     return 1 / (1 + math.exp(-v))
 
