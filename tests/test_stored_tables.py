@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from barwise.operators.bars import current_bars
 from barwise.plans import forecasts, market, models
+from tests.helpers import bars_frame
 
 
 def _rows(df):
@@ -77,3 +79,9 @@ def test_action_log_quarantine_holds_exactly_the_unreadable_steps(spark, scratch
         else:
             assert action.strip().lower() not in {"buy", "sell", "hold"}
             assert q.reason == "unknown action: " + action.strip().lower()
+
+
+def test_bars_of_a_larger_feed_are_in_more_parts(spark):
+    feed = bars_frame(spark, {f"S{i}": [1.0, 2.0] for i in range(30)})
+    few, many = (current_bars(feed.repartition(n)).rdd.getNumPartitions() for n in (1, 6))
+    assert many == 6 * few > 6
